@@ -56,7 +56,7 @@ def tile_point_counts(points: DataFrame, spec: GridSpec) -> DataFrame:
     zero = F.lit(0).cast("decimal(38,18)")
     per_point = placed.select(
         "ix", "iy", F.size(usable).alias("n"),
-        F.aggregate(usable, zero, lambda acc, t: acc + weight_decimal(t["weight"])).alias("w"))
+        F.aggregate(usable, zero, lambda acc, t: (acc + weight_decimal(t["weight"])).cast("decimal(38,18)")).alias("w"))
     return per_point.groupBy("ix", "iy").agg(
         F.count("*").alias("points"), F.sum("n").cast("long").alias("entries"),
         round2(F.coalesce(F.sum("w"), zero)).alias("weight"))

@@ -232,11 +232,6 @@ def merge_points_into_grid(spark, tables_dir, grid_id: int = ITALY):
 
 # ----------------------------------------------------------------- points
 
-def read_points(spark, tables_dir):
-    """Point sets saved as JSON (written by collect_tweet_points) read back with the fixed schema."""
-    return points_json.read_points(spark, job_folder(spark, "points_json", tables_dir))
-
-
 def clean_points(spark, tables_dir):
     cleaned = pts.clean_points(_points(spark, tables_dir))
     path = job_folder(spark, "clean_points", tables_dir)
