@@ -29,6 +29,17 @@ def round2(decimal_sum: Column) -> Column:
     return F.round(decimal_sum, 2).cast("double")
 
 
+def sum_hundredths(col: Column) -> Column:
+    """Aggregate: exact sum of values that are already whole hundredths, as a double.
+
+    Tile weights are stored rounded to 2 decimals, so merging tiles (areas,
+    coarser grids, neighbourhoods) adds whole hundredths. Adding them as
+    integers is exact, needs no further rounding and stays on fast long
+    arithmetic.
+    """
+    return F.sum(F.round(col * F.lit(100.0)).cast("long")).cast("double") / F.lit(100.0)
+
+
 def round5_exact(col: Column) -> Column:
     """Round a double to 5 decimals by its exact binary value.
 

@@ -15,7 +15,7 @@ from typing import Optional
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicgrid.functions.numbers import parse_bound, round2, weight_decimal
+from topicgrid.functions.numbers import parse_bound, sum_hundredths
 from topicgrid.functions.topics import heaviest, ranked, topic
 from topicgrid.operators.common import bounded_broadcast
 from topicgrid.spec import GridSpec, index_below, index_floor, usable_specs
@@ -75,6 +75,18 @@ def explode_range(ranges: DataFrame) -> DataFrame:
     return with_x.withColumn("iy", F.explode(F.sequence(F.col("lo_y"), F.col("hi_y"))))
 
 
+def spread_by_tile(tiles: DataFrame) -> DataFrame:
+    """Hash-partition covered tiles by tile key before they meet the grid.
+
+    A few hundred boxes can expand into millions of (box, tile, keyword)
+    rows; an explicit partition count keeps adaptive execution from
+    coalescing the small pre-expansion input into one task, and the tile
+    key lines the rows up with the grid for the join.
+    """
+    n = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tiles.repartition(n, "grid_id", "ix", "iy")
+
+
 def usable_requests(requests: DataFrame, specs: DataFrame) -> DataFrame:
     """The 'ok' requests on usable grids, with their covered index ranges."""
     ok = parse_area_requests(requests).filter(F.col("status") == "ok")
@@ -92,16 +104,16 @@ def area_tiles(requests: DataFrame, specs: DataFrame, weights: DataFrame) -> Dat
     ``weights`` is the long form with grid_id (as from ``build_all_grids``).
     """
     tiles = explode_range(usable_requests(requests, specs)).select("request_id", "grid_id", "ix", "iy")
-    return tiles.join(weights, ["grid_id", "ix", "iy"]).select("request_id", "ix", "iy", "keyword", "weight")
+    return spread_by_tile(tiles).join(weights, ["grid_id", "ix", "iy"]).select("request_id", "ix", "iy", "keyword", "weight")
 
 
 def range_topic_weights(ranges: DataFrame, weights: DataFrame) -> DataFrame:
     """Keyword weights of each distinct covered range: RANGE columns, keyword, weight."""
     distinct = ranges.filter(F.col("covers")).select(*RANGE, "covers").distinct()
-    tiles = explode_range(distinct)
+    tiles = spread_by_tile(explode_range(distinct))
     joined = tiles.join(weights, ["grid_id", "ix", "iy"])
     return joined.groupBy(*RANGE, "keyword").agg(
-        round2(F.sum(weight_decimal(F.col("weight")))).alias("weight"))
+        sum_hundredths(F.col("weight")).alias("weight"))
 
 
 def area_topic_weights(requests: DataFrame, specs: DataFrame, weights: DataFrame) -> DataFrame:
@@ -185,7 +197,7 @@ def compute_area(weights: DataFrame, spec: GridSpec, x0: float, y0: float, x1: f
             [(None, None)], "main struct<keyword:string,weight:double>, "
             "topics array<struct<keyword:string,weight:double>>")
     inside = weights.filter(F.col("ix").between(lo_x, hi_x) & F.col("iy").between(lo_y, hi_y))
-    merged = inside.groupBy("keyword").agg(round2(F.sum(weight_decimal(F.col("weight")))).alias("weight"))
+    merged = inside.groupBy("keyword").agg(sum_hundredths(F.col("weight")).alias("weight"))
     answer = merged.agg(
         heaviest(F.col("keyword"), F.col("weight")).alias("main"),
         ranked(F.collect_list(F.when(F.col("weight") > F.lit(threshold),
@@ -229,4 +241,4 @@ def box_weights(weights: DataFrame, spec: GridSpec, x0: float, y0: float, x1: fl
     if lo_x > hi_x or lo_y > hi_y:
         return None
     inside = weights.filter(F.col("ix").between(lo_x, hi_x) & F.col("iy").between(lo_y, hi_y))
-    return inside.groupBy(*keys, "keyword").agg(round2(F.sum(weight_decimal(F.col("weight")))).alias("weight"))
+    return inside.groupBy(*keys, "keyword").agg(sum_hundredths(F.col("weight")).alias("weight"))

@@ -146,10 +146,11 @@ def tile_rows(weights: DataFrame, spec: GridSpec) -> DataFrame:
 
 
 def grid_cells(specs: Iterable[GridSpec], lat: str = "lat", lng: str = "lng") -> Column:
-    """Array of (grid_id, ix, iy) for every grid containing the position.
+    """Array of (grid_id, ix, iy) per grid, null where the grid does not contain the position.
 
     The definitions are compiled into one expression, so a single scan of
     the points places each point in all grids at once; no join is needed.
+    Explode it and drop the nulls.
     """
     cells = [F.when(in_grid(s, lat, lng),
                     F.struct(F.lit(s.grid_id).cast("long").alias("grid_id"),
@@ -157,7 +158,7 @@ def grid_cells(specs: Iterable[GridSpec], lat: str = "lat", lng: str = "lng") ->
              for s in specs]
     if not cells:
         return F.array().cast("array<struct<grid_id:bigint,ix:int,iy:int>>")
-    return F.filter(F.array(*cells), lambda c: c.isNotNull())
+    return F.array(*cells)
 
 
 def any_grid(specs: Iterable[GridSpec], lat: str = "lat", lng: str = "lng") -> Column:
@@ -172,6 +173,7 @@ def build_all_grids(points: DataFrame, specs: Sequence[GridSpec]) -> DataFrame:
     placed = (points.select("lat", "lng", "topics")
               .filter(any_grid(specs))
               .select(F.explode(grid_cells(specs)).alias("cell"), "topics")
+              .filter(F.col("cell").isNotNull())
               .select("cell.grid_id", "cell.ix", "cell.iy", "topics"))
     return sum_weights(topic_entries(placed, keep=("grid_id", "ix", "iy")),
                        ["grid_id", "ix", "iy", "keyword"])

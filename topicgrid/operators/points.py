@@ -71,8 +71,8 @@ def grid_coverage_report(points: DataFrame, specs: Sequence[GridSpec]) -> DataFr
     spark = points.sparkSession
     base = points.select("lat", "lng", "topics")
     total = base.agg(F.count("*").alias("points_total"))
-    cells = base.filter(any_grid(specs)).select(F.explode(grid_cells(specs)).alias("c"), "topics").select(
-        "c.grid_id", "c.ix", "c.iy", "topics")
+    cells = (base.filter(any_grid(specs)).select(F.explode(grid_cells(specs)).alias("c"), "topics")
+             .filter(F.col("c").isNotNull()).select("c.grid_id", "c.ix", "c.iy", "topics"))
     per_tile = cells.groupBy("grid_id", "ix", "iy").agg(F.count("*").alias("n"))
     per_grid_points = per_tile.groupBy("grid_id").agg(
         F.sum("n").alias("points_in"), F.count("*").alias("tiles_with_points"))

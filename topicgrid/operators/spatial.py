@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicgrid.functions.numbers import round2, weight_decimal
+from topicgrid.functions.numbers import sum_hundredths
 from topicgrid.operators.grid import assign_tiles, main_topic, sum_weights
 from topicgrid.spec import GridSpec
 
@@ -23,7 +23,7 @@ def coarsen_grid(weights: DataFrame, factor: int) -> DataFrame:
     coarse = weights.select(
         F.floor(F.col("ix") / factor).cast("int").alias("cx"),
         F.floor(F.col("iy") / factor).cast("int").alias("cy"), "keyword", "weight")
-    return sum_weights(coarse, ["cx", "cy", "keyword"])
+    return coarse.groupBy("cx", "cy", "keyword").agg(sum_hundredths(F.col("weight")).alias("weight"))
 
 
 def neighborhood_main(weights: DataFrame, spec: GridSpec, radius: int = 1) -> DataFrame:
@@ -39,7 +39,7 @@ def neighborhood_main(weights: DataFrame, spec: GridSpec, radius: int = 1) -> Da
         "keyword", "weight")
     spread = spread.filter((F.col("tx") >= 0) & (F.col("tx") < spec.nx)
                            & (F.col("ty") >= 0) & (F.col("ty") < spec.ny))
-    block = sum_weights(spread, ["tx", "ty", "keyword"])
+    block = spread.groupBy("tx", "ty", "keyword").agg(sum_hundredths(F.col("weight")).alias("weight"))
     best = main_topic(block, ["tx", "ty"])
     return best.select(F.col("tx").cast("int").alias("ix"), F.col("ty").cast("int").alias("iy"),
                        "keyword", "weight")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from topicgrid.operators import area, learning, sketches, spatial
 from topicgrid.operators import grid
 from topicgrid.operators import tweets as tw
+from topicgrid.operators.common import balanced
 from topicgrid.plans.jobs import ITALY, TRENTINO, _points, _specs, _tweets, grid_weights
+from topicgrid.sources.tables import read_table
 from topicgrid.spec import lookup_spec
 
 ITALY_QUARTER = 4
@@ -61,7 +63,7 @@ def sampled_area_topics(spark, tables_dir, grid_id: int = ITALY, box=TRENTINO,
                         fraction: float = 0.1, seed: int = 5):
     """Estimated area keyword weights from a seeded 10 % sample of the points."""
     spec = lookup_spec(_specs(spark, tables_dir), grid_id)
-    positioned = sketches.row_position(_points(spark, tables_dir))
+    positioned = balanced(sketches.row_position(read_table(spark, tables_dir, "points")))
     sample = sketches.bernoulli_sample(positioned, fraction, seed, F.struct("_file", "_row"))
     weights = grid.tile_topic_weights(sample, spec)
     merged = area.box_weights(weights, spec, *box)
@@ -78,7 +80,7 @@ def keyword_tile_classifier(spark, tables_dir, grid_id: int = ITALY, holdout_mod
     labelled = grid.assign_tiles(point_rows.filter(F.col("source") == "exact"), spec).withColumn(
         "holdout", F.col("tweet_id") % holdout_mod == 0).select("tweet_id", "topics", "ix", "iy", "holdout")
     targets = point_rows.filter(F.col("source") == "place").select("tweet_id", "topics")
-    predicted = learning.keyword_tile_classifier(labelled, targets, spec.ny)
+    predicted = learning.keyword_tile_classifier(labelled, targets)
     return predicted.select("tweet_id", "role", "ix", "iy")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicgrid.operators import area, grid, points as pts, tweets as tw
+from topicgrid.operators.common import balanced
 from topicgrid.plans.workspace import job_folder
 from topicgrid.schemas import POINTS
 from topicgrid.sources import grid_store, points_json, synthetic, tile_documents
@@ -23,7 +24,7 @@ TRENTINO = (10.0, 45.0, 12.0, 47.0)
 
 
 def _points(spark, d):
-    return read_table(spark, d, "points")
+    return balanced(read_table(spark, d, "points"))
 
 
 def _specs(spark, d):
@@ -35,7 +36,7 @@ def _requests(spark, d):
 
 
 def _tweets(spark, d):
-    return read_table(spark, d, "tweets")
+    return balanced(read_table(spark, d, "tweets"))
 
 
 def grid_weights(spark: SparkSession, tables_dir: str, grid_id: int = ITALY) -> DataFrame:
