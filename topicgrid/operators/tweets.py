@@ -29,7 +29,7 @@ class Region:
     y1: float
 
 
-# The collection region of the reference deployment: northern to southern Italy.
+# The default collection region: a box around Italy, lng 9.53 to 17.13, lat 36.14 to 48.19.
 COLLECTION_REGION = Region(9.53, 36.14, 17.13, 48.19)
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Independent SQL statements (DuckDB dialect) of what several jobs return.
 
 The SQL runs over views named like the input tables. Tile placement in
 these statements is an explicit range join against listed edges, so it
@@ -42,7 +42,7 @@ def italy_placement_sql() -> str:
 
 
 def oracle_queries() -> dict[str, str]:
-    """Query name to its reference SQL."""
+    """Query name to its SQL statement."""
     return {
         "validate_grid_specs": sql_text("grid_validity"),
         "parse_area_requests": sql_text("request_bounds"),
