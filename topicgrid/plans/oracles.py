@@ -41,6 +41,33 @@ def italy_placement_sql() -> str:
     return _over(sql_text("italy_tile_placement"), "SELECT lat, lng, ix, iy FROM w")
 
 
+def grid_tiles_sql() -> str:
+    """Every tile of every usable grid with its clipped bounds."""
+    return _over(sql_text("grid_validity"), """
+, spec AS (
+  SELECT g.grid_id, g.x1, g.y1, CAST(round(g.x0 * 100e0) AS BIGINT) AS X, CAST(round(g.y0 * 100e0) AS BIGINT) AS Y,
+         CAST(round(g.size * 100e0) AS BIGINT) AS S, w.nx, w.ny
+  FROM grid_specs g JOIN w USING (grid_id) WHERE w.valid)
+SELECT grid_id, CAST(i AS INTEGER) AS ix, CAST(j AS INTEGER) AS iy,
+       CAST(X + i * S AS DOUBLE) / 100e0 AS x0, CAST(Y + j * S AS DOUBLE) / 100e0 AS y0,
+       least(CAST(X + (i + 1) * S AS DOUBLE) / 100e0, x1) AS x1,
+       least(CAST(Y + (j + 1) * S AS DOUBLE) / 100e0, y1) AS y1
+FROM spec, range(0, nx) a(i), range(0, ny) b(j)""")
+
+
+def italy_tile_load_sql() -> str:
+    """Points, usable entries and exact rounded weight per occupied tile of grid 2."""
+    return _over(sql_text("italy_tile_placement"), """
+, e AS (SELECT ix, iy, unnest(topics) AS t FROM w),
+ok AS (SELECT ix, iy, count(*) AS entries,
+              round(sum(CAST(CAST(t.weight AS VARCHAR) AS DECIMAL(38, 18))), 2) AS weight
+       FROM e WHERE t IS NOT NULL AND t.keyword IS NOT NULL AND t.weight IS NOT NULL GROUP BY ix, iy),
+p AS (SELECT ix, iy, count(*) AS points FROM w GROUP BY ix, iy)
+SELECT p.ix, p.iy, CAST(p.points AS BIGINT) AS points, CAST(coalesce(ok.entries, 0) AS BIGINT) AS entries,
+       CAST(coalesce(ok.weight, 0) AS DOUBLE) AS weight
+FROM p LEFT JOIN ok USING (ix, iy)""")
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to its SQL statement."""
     return {
@@ -52,4 +79,6 @@ def oracle_queries() -> dict[str, str]:
         "keyword_totals": sql_text("keyword_sums"),
         "explode_topics": sql_text("topic_entries"),
         "italy_trentino_topics": trentino_ranked_sql(),
+        "make_grid": grid_tiles_sql(),
+        "tile_point_counts": italy_tile_load_sql(),
     }
