@@ -34,7 +34,7 @@ def test_equals_brute_force(spark, documents, window):
         at, cut = rng.randrange(len(own) + 1), rng.randrange(40)
         texts.append("\x0b".join(own[:at] + passage[cut:cut + rng.randrange(60)] + own[at:]))
     texts.append(" ".join(passage[:40] * 3))
-    rows = [*enumerate(texts), (2, "one"), (4, texts[4]), (None, texts[5])]
+    rows = [*enumerate(texts), (2, "one"), (4, texts[4]), (None, texts[5]), *[(7, " ".join(f"twin{i}" for i in range(40)))] * 2]
     found = passage_digests(documents(rows).repartition(3), window)
     assert found.columns == ["doc_id", "n_words", "n_removed", "kept_sha256"]
     assert Counter(map(tuple, found.collect())) == brute_force(rows, window)

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; the arrays made from them take about 30 times as much.
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 21
 CHUNK_TEXTS = 1 << 16
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
@@ -67,8 +67,8 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = 0) -> np.ndarray:
-    """A 64-bit hash of the values of each range; equal ranges hash alike wherever they stand."""
+def _sums(values: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums of the values times powers of a base, and the inverse powers."""
     n = len(values) + 1
     if base not in _powers or len(_powers[base][0]) < n:
         size = max(n, CHUNK_BYTES + 1)
@@ -78,9 +78,22 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base:
     powers, inverse = _powers[base]
     sums = np.zeros(n, np.uint64)
     np.cumsum(values * powers[:n - 1], out=sums[1:])
+    return sums, inverse
+
+
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = 0) -> np.ndarray:
+    """A 64-bit hash of the values of each range; equal ranges hash alike wherever they stand."""
+    sums, inverse = _sums(values, base)
     return (sums[ends] - sums[starts]) * inverse[starts]
 
 
+def rolling_hashes(values: np.ndarray, size: int, base: int = 0) -> np.ndarray:
+    """The hash of every `size` consecutive values."""
+    sums, inverse = _sums(values, base)
+    count = max(len(values) - size + 1, 0)
+    return (sums[size:size + count] - sums[:count]) * inverse[:count]
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One mixed 64-bit hash for each word."""
     return mix(range_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends))

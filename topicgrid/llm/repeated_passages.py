@@ -91,7 +91,7 @@ def repeated_windows(documents: DataFrame, window: int = 35) -> DataFrame:
     found = repeated_places(text.mapInArrow(over_chunks(anchors), PACKED), np.uint32)
     near = (rows.join(found.withColumnRenamed("owner", "row_key"), "row_key")
             .checkpoint())
-    again = repeated_places(near.dropDuplicates(["row_key"]).select("row_key", "text", "places")
+    again = repeated_places(near.select("row_key", "text", "places")
                             .mapInArrow(over_chunks(windows), PACKED), np.uint64)
     return near.drop("places").join(again.select(F.col("owner").alias("row_key"), F.col("places").alias("starts")),
                                     "row_key")
