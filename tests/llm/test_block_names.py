@@ -29,7 +29,7 @@ def test_equals_brute_force(spark, documents, fingerprint):
         texts += [text, text[:3] + rng.choice([" ", "\t", "", "\x0b\n"]) + text[3:]]
     rows = list(enumerate(texts))
     found = equal_texts(documents(rows).repartition(3), fingerprint=fingerprint, block_chars=4)
-    assert sorted(map(tuple, found.collect())) == brute_force(rows)
+    assert sorted(map(tuple, found.drop("row_key").collect())) == brute_force(rows)
 
 
 def test_empty_table_and_repeated_rows(spark, documents):

@@ -41,7 +41,7 @@ def test_equals_brute_force(spark, documents, monkeypatch):
     rows = list(enumerate(texts))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = contamination(documents(rows).repartition(3), benchmark, 5)
-    assert sorted(map(tuple, found.collect())) == brute_force(rows, items, 5)
+    assert sorted(map(tuple, found.drop("row_key").collect())) == brute_force(rows, items, 5)
 
 
 def test_words_near_each_other_and_empty_tables(spark, documents):

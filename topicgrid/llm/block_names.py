@@ -64,7 +64,7 @@ def text_names(documents: DataFrame, fingerprint: Callable[[Column], Column] = F
 
 
 def equal_texts(documents: DataFrame, **options: object) -> DataFrame:
-    """Per row doc_id, keep_id, group_size, kept and text_sha256.
+    """Per row doc_id, keep_id, group_size, kept, text_sha256 and row_key.
 
     Of equal texts the row with the most code points stays, then the one with
     the smallest doc_id, a null id first. Rows that repeat the id and text of
@@ -76,7 +76,7 @@ def equal_texts(documents: DataFrame, **options: object) -> DataFrame:
     return names.join(groups, ["n_blocks", "name"]).select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
         (F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("n_points") == -F.col("best.order"))).alias("kept"),
-        "text_sha256")
+        "text_sha256", "row_key")
 
 
 def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

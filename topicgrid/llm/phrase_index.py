@@ -98,7 +98,7 @@ def occurrences(documents: DataFrame, items: DataFrame, size: int = 10, proximit
 
 
 def contamination(documents: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
-    """Per row doc_id, n_words, n_hit, n_items, items_sha256 and contaminated.
+    """Per row doc_id, n_words, n_hit, n_items, items_sha256, contaminated and row_key.
 
     A word is hit if it lies inside any occurrence of a window. Null and empty
     texts have no words. Rows that repeat both id and text get the same result.
@@ -115,7 +115,7 @@ def contamination(documents: DataFrame, items: DataFrame, size: int = 10) -> Dat
                     F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
                     F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")).cast("binary"), 256).alias("items_sha256"),
-                    F.col("n_hit").isNotNull().alias("contaminated")))
+                    F.col("n_hit").isNotNull().alias("contaminated"), "row_key"))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

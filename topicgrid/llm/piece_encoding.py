@@ -119,25 +119,30 @@ def _model(model_file: str) -> bytes:
         return file.read()
 
 
-def encode(documents: DataFrame, model_file: str) -> DataFrame:
-    """doc_id, ids, starts and ends: every piece of each text with its span of source bytes.
+def encode(documents: DataFrame, model_file: str, with_spans: bool = True) -> DataFrame:
+    """doc_id and ids of every text, and starts and ends: the span of source bytes of each piece.
 
     No begin or end ids, no sampling. A null or empty text has no pieces.
     """
+    names = ["ids", "starts", "ends"] if with_spans else ["ids"]
     model = _model(model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            made = [list(spans(encoder.segments(t.as_py()))) for t in batch.column("text")]
-            columns = [pa.array([[p[k] for p in doc] for doc in made], pa.list_(pa.int32())) for k in range(3)]
-            return pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "ids", "starts", "ends"])
+            made = [encoder.segments(t.as_py()) for t in batch.column("text")]
+            columns = [[[i for s in doc for i in s.ids] for doc in made]]
+            if with_spans:
+                placed = [list(spans(doc)) for doc in made]
+                columns += [[[p[k] for p in doc] for doc in placed] for k in (1, 2)]
+            return pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *(pa.array(c, pa.list_(pa.int32())) for c in columns)], ["doc_id", *names])
         yield from over_chunks(step)(batches)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, ids array<int>, starts array<int>, ends array<int>")
+        run, ", ".join([f"doc_id {kind}", *(f"{name} array<int>" for name in names)]))
 
 
 def encoding_digests(documents: DataFrame, model_file: str) -> DataFrame:
