@@ -66,36 +66,42 @@ def pack(keys: np.ndarray, routes: np.ndarray, owners: np.ndarray, places: np.nd
     rows = _rows((routes[first] % np.uint64(buckets)).astype(np.int32), False, owners[first], places[first], keys[first])
     if (counts > 1).any():
         repeated = np.repeat(counts > 1, counts)
-        hubs = np.repeat(owners[first], counts)[repeated]
         own = owners[repeated]
-        rows += _rows((own.view(np.uint64) % np.uint64(buckets)).astype(np.int32), True, own, places[repeated], hubs)
+        rows += _rows((own.view(np.uint64) % np.uint64(buckets)).astype(np.int32), True, own, places[repeated],
+                      np.zeros(len(own), np.uint8))
     return pa.RecordBatch.from_arrays(
         [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _ARROW.types, strict=True)]
         if rows else [pa.array([], t) for t in _ARROW.types], schema=_ARROW)
 
 
-def _meetings(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Owner, place and hub of every occurrence whose key occurs again; a key's hub is one of its owners."""
+def _meetings(table: pa.Table, kind: type, across_owners: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Owner and place of every occurrence whose key occurs again, or again with another owner."""
     parts: dict[bool, list] = {False: [], True: []}
     for row in table.to_pylist():
         owners = np.repeat(np.frombuffer(row["owners"], np.int64), _from_planes(row["counts"], np.int32))
         parts[row["met"]].append((owners, _from_planes(row["places"], np.int32),
-                                  np.frombuffer(row["keys"], np.int64 if row["met"] else kind)))
-    found = parts[True]
+                                  None if row["met"] else np.frombuffer(row["keys"], kind)))
+    found = [part[:2] for part in parts[True]]
     if parts[False]:
         owners, places, keys = map(np.concatenate, zip(*parts[False], strict=True))
         order = np.argsort(keys)
+        owners, places = owners[order], places[order]
         first, counts = _runs(keys[order])
-        again = np.repeat(counts > 1, counts)
-        hubs = np.repeat(owners[order][first], counts)
-        found.append((owners[order][again], places[order][again], hubs[again]))
+        again = counts > 1
+        if across_owners:
+            again &= np.minimum.reduceat(owners, first) != np.maximum.reduceat(owners, first)
+        again = np.repeat(again, counts)
+        found.append((owners[again], places[again]))
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
-def repeated_places(packed: DataFrame, kind: type) -> DataFrame:
-    """(owner, places): for each owner all places whose key occurs anywhere else."""
+def repeated_places(packed: DataFrame, kind: type, across_owners: bool = False) -> DataFrame:
+    """(owner, places): for each owner all places whose key occurs anywhere else.
+
+    With `across_owners` a key must occur with another owner; then a chunk may hold an owner once only.
+    """
     def meet(table: pa.Table) -> pa.Table:
-        owners, places, _ = _meetings(table, kind)
+        owners, places = _meetings(table, kind, across_owners)
         order = np.argsort(owners, kind="stable")
         first, counts = _runs(owners[order])
         offsets = np.append(first, len(owners)).astype(np.int32)
@@ -104,13 +110,3 @@ def repeated_places(packed: DataFrame, kind: type) -> DataFrame:
 
     return (packed.groupBy("bucket").applyInArrow(meet, "owner long, places array<int>")
             .groupBy("owner").agg(F.flatten(F.collect_list("places")).alias("places")))
-
-
-def meeting_owners(packed: DataFrame, kind: type) -> DataFrame:
-    """(a, b): for every key its owners, each paired with one of them only, so n owners make n - 1 pairs."""
-    def meet(table: pa.Table) -> pa.Table:
-        owners, _, hubs = _meetings(table, kind)
-        pairs = np.unique(np.stack([np.minimum(owners, hubs), np.maximum(owners, hubs)], 1)[owners != hubs], axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    return packed.groupBy("bucket").applyInArrow(meet, "a long, b long").distinct()
