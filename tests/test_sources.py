@@ -78,3 +78,42 @@ def test_synthetic_points_are_seeded_and_partition_free(spark, sf001):
     assert used <= pool
     ends = a.filter("lat = 0 OR lat = 100").count() / 5000
     assert 0.0 < ends < 0.03
+
+
+def test_documents_keep_line_separators(spark):
+    """A made-up keyword with U+2028, U+2029 and U+0085 stays whole."""
+    import json
+
+    from topicgrid.sources.tile_documents import tile_documents
+    keyword = "a\u2028b\u2029c\u0085"
+    pair = "struct<keyword:string,weight:double>"
+    rows = spark.createDataFrame([("0X0", 0.0, 0.0, 1.0, 1.0, [(keyword, 5.0)], (keyword, 5.0))],
+                                 f"key string, x0 double, y0 double, x1 double, y1 double, topics array<{pair}>, main {pair}")
+    assert json.loads(tile_documents(rows).first().document)["main"] == [keyword, 5.0]
+
+
+def test_rebuild_removes_merged_generations(spark, scratch):
+    from topicgrid.sources import grid_store
+    from topicgrid.spec import GridSpec
+    weights = spark.createDataFrame([(1, 0, 0, "a", 5.0)], "grid_id long, ix long, iy long, keyword string, weight double")
+    spec = GridSpec.of(0.0, 0.0, 1.0, 1.0, 0.5, grid_id=1)
+    grid_store.save_grid(weights, [spec], scratch)
+    weights.selectExpr("grid_id", "ix", "iy", "keyword", "9.0D AS weight", "7L AS gen").write.mode("append").partitionBy(
+        "gen").parquet(f"{scratch}/tiles")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        grid_store.save_grid(weights, [spec], scratch)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [r.weight for r in grid_store.load_grid(spark, scratch).collect()] == [5.0]
+
+
+def test_collected_point_set_holds_points_only(spark, sf0001):
+    import glob
+    import json
+
+    from topicgrid.plans import jobs
+    from topicgrid.plans.workspace import job_folder
+    assert jobs.collect_tweet_points(spark, sf0001).columns == ["tweet_id", "lat", "lng", "topics"]
+    files = glob.glob(job_folder(spark, "points_json", sf0001).removeprefix("file:") + "/*.json")
+    assert {tuple(json.loads(line)) for f in files for line in open(f, encoding="utf-8")} == {("lat", "lng", "topics")}

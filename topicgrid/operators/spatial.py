@@ -110,7 +110,7 @@ def quadtree_tiles(points: DataFrame, spec: GridSpec, capacity: int = 1000, dept
                         bx["hi"].alias("x1"), by["hi"].alias("y1"), F.col("points").cast("long").alias("points"))
 
 
-def connected_regions(nodes: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_regions(nodes: DataFrame) -> DataFrame:
     """Label 4-connected tiles that share a keyword: ix, iy, keyword, region_id, region_tiles.
 
     nodes: ix, iy, keyword (one row per tile). Labels start as the tile's own
@@ -132,7 +132,7 @@ def connected_regions(nodes: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         (F.col("ix") + F.col("o.dx")).alias("ix"), (F.col("iy") + F.col("o.dy")).alias("iy"), "keyword", "src")
     edges = wanted.join(base, ["ix", "iy", "keyword"]).select("src", F.col("node").alias("dst")).checkpoint(eager=True)
     labels = base.select(F.col("node").alias("src"), F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         spread = (edges.join(labels, "src").groupBy("dst").agg(F.min("label").alias("label"))
                   .checkpoint(eager=True))
         # Pointer jumping: a node also takes the label of its label.

@@ -324,9 +324,8 @@ def collect_tweet_points(spark, tables_dir):
     """Region posts turned into points and written as a JSON Lines point set."""
     collected = tw.tweets_to_points(tw.filter_region(_posts(spark, tables_dir)))
     path = job_folder(spark, "points_json", tables_dir)
-    points_json.write_points(collected, path)
-    schema = "tweet_id bigint, lat double, lng double, topics array<struct<keyword:string,weight:double>>"
-    return spark.read.schema(schema).json(path)
+    points_json.write_points(collected.select("lat", "lng", "topics"), path)
+    return collected.select("tweet_id", "lat", "lng", "topics")
 
 
 def tweets_to_grid(spark, tables_dir, grid_id: int = ITALY):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def _json_string(s: Column) -> Column:
-    return F.regexp_extract(F.to_json(F.array(s)), r"^\[(.*)\]$", 1)
+    return F.regexp_extract(F.to_json(F.array(s)), r"(?s)^\[(.*)\]$", 1)
 
 
 def _pair(t: Column) -> Column:
