@@ -102,6 +102,12 @@ def repeated_places(packed: DataFrame, kind: type, across_owners: bool = False)
     """
     def meet(table: pa.Table) -> pa.Table:
         owners, places = _meetings(table, kind, across_owners)
+        if across_owners:  # an owner with many copies reports each place once
+            order = np.lexsort((places, owners))
+            owners, places = owners[order], places[order]
+            new = np.ones(len(owners), bool)
+            new[1:] = (owners[1:] != owners[:-1]) | (places[1:] != places[:-1])
+            owners, places = owners[new], places[new]
         order = np.argsort(owners, kind="stable")
         first, counts = _runs(owners[order])
         offsets = np.append(first, len(owners)).astype(np.int32)
