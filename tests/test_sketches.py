@@ -64,11 +64,15 @@ def test_load_quantiles_rank_error(spark, sf001):
     assert q.p50 <= q.p90 <= q.p99
 
 
-def test_sample_is_the_same_under_any_partitioning(spark, sf001):
-    points = sketches.row_position(read_table(spark, sf001, "points"))
-    key = F.struct("_file", "_row")
-    a = sketches.bernoulli_sample(points, 0.1, 5, key)
-    b = sketches.bernoulli_sample(points.repartition(9), 0.1, 5, key)
+def test_sample_is_the_same_for_any_partitions_and_folder(spark, sf001, scratch):
+    points = read_table(spark, sf001, "points")
+    points.repartition(9).write.parquet(f"{scratch}/copy")
+    a = sketches.bernoulli_sample(points, 0.1, 5)
+    b = sketches.bernoulli_sample(spark.read.parquet(f"{scratch}/copy"), 0.1, 5)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    share = a.count() / points.count()
-    assert 0.08 < share < 0.12
+    assert 0.08 < a.count() / points.count() < 0.12
+
+
+def test_equal_rows_are_drawn_separately(spark):
+    rows = spark.range(20_000).selectExpr("1.0D AS lat", "CAST(NULL AS DOUBLE) AS lng")
+    assert 1_700 < sketches.bernoulli_sample(rows, 0.1, 5).count() < 2_300

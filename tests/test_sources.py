@@ -48,8 +48,8 @@ def test_merge_is_an_idempotent_upsert(spark, scratch):
     grid_store.save_grid(w, [GOLDEN], scratch)
     batch = spark.createDataFrame([(17, 0, 0, "a", 1.25), (17, 0, 1, "new", 2.0)],
                                   "grid_id long, ix int, iy int, keyword string, weight double")
-    assert grid_store.merge_into_grid(spark, scratch, batch)
-    assert not grid_store.merge_into_grid(spark, scratch, batch)
+    assert grid_store.merge_into_grid(spark, scratch, batch, "monday")
+    assert not grid_store.merge_into_grid(spark, scratch, batch, "monday")
     got = {(r.ix, r.iy, r.keyword): r.weight for r in grid_store.load_grid(spark, scratch).collect()}
     assert got[(0, 0, "a")] == 6.25 and got[(0, 1, "new")] == 2.0 and got[(1, 1, "d")] == 0.3
     assert len(got) == 7
@@ -95,14 +95,14 @@ def test_documents_keep_line_separators(spark):
 def test_rebuild_removes_merged_generations(spark, scratch):
     from topicgrid.sources import grid_store
     from topicgrid.spec import GridSpec
-    weights = spark.createDataFrame([(1, 0, 0, "a", 5.0)], "grid_id long, ix long, iy long, keyword string, weight double")
+    weights = spark.createDataFrame([(1, 0, 0, "a", 5.0)], "grid_id long, ix int, iy int, keyword string, weight double")
     spec = GridSpec.of(0.0, 0.0, 1.0, 1.0, 0.5, grid_id=1)
     grid_store.save_grid(weights, [spec], scratch)
-    weights.selectExpr("grid_id", "ix", "iy", "keyword", "9.0D AS weight", "7L AS gen").write.mode("append").partitionBy(
-        "gen").parquet(f"{scratch}/tiles")
+    grid_store.merge_into_grid(spark, scratch, weights, "monday")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         grid_store.save_grid(weights, [spec], scratch)
+        grid_store.save_grid(weights, [spec], scratch)
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert [r.weight for r in grid_store.load_grid(spark, scratch).collect()] == [5.0]
@@ -117,3 +117,37 @@ def test_collected_point_set_holds_points_only(spark, sf0001):
     assert jobs.collect_tweet_points(spark, sf0001).columns == ["tweet_id", "lat", "lng", "topics"]
     files = glob.glob(job_folder(spark, "points_json", sf0001).removeprefix("file:") + "/*.json")
     assert {tuple(json.loads(line)) for f in files for line in open(f, encoding="utf-8")} == {("lat", "lng", "topics")}
+
+
+def test_interrupted_merge_is_not_read_and_can_be_retried(spark, scratch, monkeypatch):
+    weights = spark.createDataFrame([(1, 0, 0, "a", 5.0)], "grid_id long, ix int, iy int, keyword string, weight double")
+    grid_store.save_grid(weights, [GridSpec.of(0.0, 0.0, 1.0, 1.0, 0.5, grid_id=1)], scratch)
+
+    def stored():
+        return [r.weight for r in grid_store.load_grid(spark, scratch).collect()]
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(grid_store, "_commit", stop)
+        grid_store.merge_into_grid(spark, scratch, weights, "monday")
+    assert stored() == [5.0]
+    assert grid_store.merge_into_grid(spark, scratch, weights, "monday") and stored() == [10.0]
+    # equal rows under another name are another batch
+    assert grid_store.merge_into_grid(spark, scratch, weights, "tuesday") and stored() == [15.0]
+
+
+def test_diff_of_two_builds(spark, scratch):
+    columns = "grid_id long, ix int, iy int, keyword string, weight double"
+    spec = GridSpec.of(0.0, 0.0, 1.0, 1.0, 0.5, grid_id=1)
+    old = spark.createDataFrame([(1, 0, 0, "a", 5.0), (1, 0, 0, "b", 1.0), (1, 0, 0, "c", 0.0)], columns)
+    new = spark.createDataFrame([(1, 0, 0, "a", 6.0), (1, 0, 0, "b", 1.0), (1, 1, 0, "c", 2.0)], columns)
+    grid_store.save_grid(old, [spec], f"{scratch}/old")
+    grid_store.save_grid(new, [spec], f"{scratch}/new")
+    got = {tuple(r) for r in grid_store.diff_grids(spark, f"{scratch}/old", f"{scratch}/new").collect()}
+    assert got == {(0, 0, "a", "changed", 5.0, 6.0), (0, 0, "c", "removed", 0.0, None), (1, 0, "c", "added", None, 2.0)}
+    assert grid_store.diff_grids(spark, f"{scratch}/old", f"{scratch}/old").isEmpty()
+    grid_store.save_grid(new, [GridSpec.of(0.0, 0.0, 2.0, 1.0, 0.5, grid_id=1)], f"{scratch}/new")
+    with pytest.raises(ValueError):
+        grid_store.diff_grids(spark, f"{scratch}/old", f"{scratch}/new")

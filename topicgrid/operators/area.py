@@ -242,3 +242,10 @@ def box_weights(weights: DataFrame, spec: GridSpec, x0: float, y0: float, x1: fl
         return None
     inside = weights.filter(F.col("ix").between(lo_x, hi_x) & F.col("iy").between(lo_y, hi_y))
     return inside.groupBy(*keys, "keyword").agg(sum_hundredths(F.col("weight")).alias("weight"))
+
+
+def near_box(points: DataFrame, spec: GridSpec, x0: float, y0: float, x1: float, y1: float) -> DataFrame:
+    """The points that may lie in the tiles a box covers, by plain bounds that Parquet scans can skip by."""
+    lo_x, hi_x, lo_y, hi_y = cover_range(spec, x0, y0, x1, y1)
+    return points.filter(F.col("lng").between(spec.ex(lo_x), spec.ex(hi_x + 1))
+                         & F.col("lat").between(spec.ey(lo_y), spec.ey(hi_y + 1)))

@@ -19,6 +19,9 @@ from topicgrid.functions.numbers import double_text, round2, weight_decimal
 from topicgrid.functions.topics import heaviest, ranked, topic
 from topicgrid.spec import GridSpec, edge, tile_index, usable_specs, validate_specs
 
+DEFINITION_TYPES = {"grid_id": "bigint", "x0": "double", "y0": "double", "x1": "double", "y1": "double",
+                    "X": "bigint", "Y": "bigint", "S": "bigint", "nx": "int", "ny": "int"}
+
 
 def in_grid(spec: GridSpec, lat: str = "lat", lng: str = "lng") -> Column:
     """True when the position lies in the grid's box, all bounds closed."""
@@ -145,37 +148,26 @@ def tile_rows(weights: DataFrame, spec: GridSpec) -> DataFrame:
         "topics", F.col("topics")[0].alias("main"))
 
 
-def grid_cells(specs: Iterable[GridSpec], lat: str = "lat", lng: str = "lng") -> Column:
-    """Array of (grid_id, ix, iy) per grid, null where the grid does not contain the position.
+def place_in_grids(points: DataFrame, specs: Iterable[GridSpec]) -> DataFrame:
+    """grid_id, ix, iy, topics: every point once for each grid that contains it.
 
-    The definitions are compiled into one expression, so a single scan of
-    the points places each point in all grids at once; no join is needed.
-    Explode it and drop the nulls.
+    The definitions are one constant array that each point is exploded over,
+    so the generated code is the same for one grid or thousands.
     """
-    cells = [F.when(in_grid(s, lat, lng),
-                    F.struct(F.lit(s.grid_id).cast("long").alias("grid_id"),
-                             tile_ix(s, lng).alias("ix"), tile_iy(s, lat).alias("iy")))
-             for s in specs]
-    if not cells:
-        return F.array().cast("array<struct<grid_id:bigint,ix:int,iy:int>>")
-    return F.array(*cells)
-
-
-def any_grid(specs: Iterable[GridSpec], lat: str = "lat", lng: str = "lng") -> Column:
-    cond = F.lit(False)
-    for s in specs:
-        cond = cond | in_grid(s, lat, lng)
-    return cond
+    fields = ("grid_id", "x0", "y0", "x1", "y1", "X", "Y", "S", "nx", "ny")
+    grids = [F.struct(*[F.lit(s.as_dict()[name]).cast(DEFINITION_TYPES[name]).alias(name) for name in fields]) for s in specs]
+    types = ",".join(f"{name}:{DEFINITION_TYPES[name]}" for name in fields)
+    x, y, g = F.col("lng"), F.col("lat"), F.col("g")
+    return (points.select("lat", "lng", "topics").filter(~F.isnan(x) & ~F.isnan(y))
+            .select("*", F.explode(F.array(*grids).cast(f"array<struct<{types}>>")).alias("g"))
+            .filter(x.between(g["x0"], g["x1"]) & y.between(g["y0"], g["y1"]))
+            .select(g["grid_id"].alias("grid_id"), tile_index(x, g["X"], g["S"], g["nx"]).alias("ix"),
+                    tile_index(y, g["Y"], g["S"], g["ny"]).alias("iy"), "topics"))
 
 
 def build_all_grids(points: DataFrame, specs: Sequence[GridSpec]) -> DataFrame:
     """grid_id, ix, iy, keyword, weight for every usable grid, from one read of the points."""
-    placed = (points.select("lat", "lng", "topics")
-              .filter(any_grid(specs))
-              .select(F.explode(grid_cells(specs)).alias("cell"), "topics")
-              .filter(F.col("cell").isNotNull())
-              .select("cell.grid_id", "cell.ix", "cell.iy", "topics"))
-    return sum_weights(topic_entries(placed, keep=("grid_id", "ix", "iy")),
+    return sum_weights(topic_entries(place_in_grids(points, specs), keep=("grid_id", "ix", "iy")),
                        ["grid_id", "ix", "iy", "keyword"])
 
 

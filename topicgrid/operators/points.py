@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicgrid.functions.numbers import round2, weight_decimal
-from topicgrid.operators.grid import (any_grid, assign_tiles, grid_cells, sum_weights, topic_entries)
+from topicgrid.operators.grid import assign_tiles, place_in_grids, sum_weights, topic_entries
 from topicgrid.spec import GridSpec
 
 
@@ -65,23 +65,23 @@ def tile_point_counts(points: DataFrame, spec: GridSpec) -> DataFrame:
 def grid_coverage_report(points: DataFrame, specs: Sequence[GridSpec]) -> DataFrame:
     """Per usable grid: points in and out, tiles, tiles holding rows and keywords, keyword rows.
 
-    One scan places every point in every grid; the per-grid tile and
-    (tile, keyword) counts come from two small aggregations over it.
+    One pass places every point in every grid. Its keywords are counted by tile
+    next to a null that counts the point itself; the total reads no column.
     """
     spark = points.sparkSession
-    base = points.select("lat", "lng", "topics")
-    total = base.agg(F.count("*").alias("points_total"))
-    cells = (base.filter(any_grid(specs)).select(F.explode(grid_cells(specs)).alias("c"), "topics")
-             .filter(F.col("c").isNotNull()).select("c.grid_id", "c.ix", "c.iy", "topics"))
-    per_tile = cells.groupBy("grid_id", "ix", "iy").agg(F.count("*").alias("n"))
-    per_grid_points = per_tile.groupBy("grid_id").agg(
-        F.sum("n").alias("points_in"), F.count("*").alias("tiles_with_points"))
-    kw = topic_entries(cells, keep=("grid_id", "ix", "iy")).select("grid_id", "ix", "iy", "keyword").distinct()
-    per_grid_kw = kw.groupBy("grid_id").agg(
-        F.count("*").alias("keyword_rows"),
-        F.count_distinct("ix", "iy").alias("tiles_with_keywords"))
+    total = points.agg(F.count("*").alias("points_total"))
+    words = F.transform(F.filter(F.coalesce("topics", F.array()),
+                                 lambda t: t["keyword"].isNotNull() & t["weight"].isNotNull()), lambda t: t["keyword"])
+    counted = (place_in_grids(points, specs)
+               .select("grid_id", "ix", "iy", F.explode(F.concat(F.array(F.lit(None).cast("string")), words)).alias("keyword"))
+               .groupBy("grid_id", "ix", "iy", "keyword").agg(F.count("*").alias("n")))
+    per_tile = counted.groupBy("grid_id", "ix", "iy").agg(
+        F.sum(F.when(F.col("keyword").isNull(), F.col("n"))).alias("n"), F.count("keyword").alias("keywords"))
+    per_grid = per_tile.groupBy("grid_id").agg(
+        F.sum("n").alias("points_in"), F.count("*").alias("tiles_with_points"),
+        F.count_if(F.col("keywords") > 0).alias("tiles_with_keywords"), F.sum("keywords").alias("keyword_rows"))
     grids = spark.createDataFrame([(s.grid_id, s.tiles) for s in specs], "grid_id long, tiles long")
-    out = grids.join(per_grid_points, "grid_id", "left").join(per_grid_kw, "grid_id", "left")
+    out = grids.join(per_grid, "grid_id", "left")
     # The total is a one-row aggregate; attach it with a broadcast key join.
     out = out.withColumn("_k", F.lit(1)).join(F.broadcast(total.withColumn("_k", F.lit(1))), "_k").drop("_k")
     zero = F.lit(0).cast("long")

@@ -4,7 +4,7 @@ distinct keywords per tile  HyperLogLog++ (approx_count_distinct)
 heavy keywords              weighted Misra-Gries summaries, merged
 keyword totals              count-min sketch as a fixed-size aggregate
 tile load quantiles         percentile_approx (a mergeable quantile sketch)
-sampled areas               seeded Bernoulli sample keyed by the row's place in its file
+sampled areas               seeded Bernoulli sample keyed by the row's content
 """
 
 from __future__ import annotations
@@ -100,21 +100,25 @@ def load_quantiles(counts: DataFrame, column: str = "points", accuracy: int = 10
         F.col("q")[2].cast("long").alias("p99"))
 
 
-def row_position(df: DataFrame) -> DataFrame:
-    """Add _file and _row: where each row sits in its input file.
+#: Copies of one row that are numbered at once.
+_COPIES = 1 << 20
 
-    The position does not depend on how the files are split into tasks, so
-    draws keyed by it are the same under any partitioning, and identical
-    rows at different positions draw separately.
-    """
-    return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
+def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Keep each row independently with probability ``fraction``.
 
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key: Column) -> DataFrame:
-    """Keep each row independently with probability ``fraction``, drawn from hash(seed, key)."""
+    Equal rows are counted and numbered, and a row's draw is a hash of its
+    content and number. So the sample depends neither on partitions nor on
+    where the files lie.
+    """
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must be in (0, 1]")
-    return df.filter(uniform(seed, "sample", key) < F.lit(fraction))
+    columns = df.columns
+    copies = df.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    blocks = copies.withColumn("_block", F.explode(F.expr(f"sequence(0L, (_copies - 1) div {_COPIES})")))
+    numbered = blocks.withColumn("_copy", F.explode(F.expr(
+        f"sequence(_block * {_COPIES}, least(_copies, (_block + 1) * {_COPIES}) - 1)")))
+    return numbered.filter(uniform(seed, "sample", F.struct(*columns, "_copy")) < F.lit(fraction)).select(*columns)
 
 
 def tile_entries(placed: DataFrame) -> DataFrame:

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from topicgrid.operators import area, learning, sketches, spatial
+from topicgrid.operators import area, insights, learning, sketches, spatial
 from topicgrid.operators import grid
 from topicgrid.operators import tweets as tw
-from topicgrid.operators.common import balanced
 from topicgrid.plans.jobs import ITALY, TRENTINO, _points, _specs, _tweets, grid_weights
-from topicgrid.sources.tables import read_table
 from topicgrid.spec import lookup_spec
 
 ITALY_QUARTER = 4
@@ -63,8 +61,8 @@ def sampled_area_topics(spark, tables_dir, grid_id: int = ITALY, box=TRENTINO,
                         fraction: float = 0.1, seed: int = 5):
     """Estimated area keyword weights from a seeded 10 % sample of the points."""
     spec = lookup_spec(_specs(spark, tables_dir), grid_id)
-    positioned = balanced(sketches.row_position(read_table(spark, tables_dir, "points")))
-    sample = sketches.bernoulli_sample(positioned, fraction, seed, F.struct("_file", "_row"))
+    near = area.near_box(_points(spark, tables_dir), spec, *box)
+    sample = sketches.bernoulli_sample(near.select("lat", "lng", "topics"), fraction, seed)
     weights = grid.tile_topic_weights(sample, spec)
     merged = area.box_weights(weights, spec, *box)
     return merged.select("keyword", (F.col("weight") / F.lit(fraction)).alias("weight_estimate"))
@@ -101,3 +99,20 @@ def box_hourly_main_topic(spark, tables_dir, grid_id: int = ITALY, box=TRENTINO)
     sums = grid.sum_weights(grid.topic_entries(hourly, keep=("window_start",)), ["window_start", "keyword"])
     best = grid.main_topic(sums, ["window_start"])
     return best.join(posts, "window_start").select("window_start", "keyword", "weight", "posts")
+
+
+def tile_topic_people(spark, tables_dir, grid_id: int = ITALY):
+    """Each tile's topics ranked by how many people post about them."""
+    points = tw.tweets_to_points(_tweets(spark, tables_dir), keep=("tweet_id", "user_id"))
+    return insights.tile_topic_people(points, lookup_spec(_specs(spark, tables_dir), grid_id))
+
+
+def tile_keyword_trend(spark, tables_dir, grid_id: int = ITALY):
+    """Rising and falling topics: each tile's change in keyword weight from day to day."""
+    points = tw.tweets_to_points(_tweets(spark, tables_dir), keep=("created_at",))
+    return insights.tile_keyword_trend(points, lookup_spec(_specs(spark, tables_dir), grid_id))
+
+
+def tile_local_topics(spark, tables_dir, grid_id: int = ITALY):
+    """Topics that a tile talks about more than the rest of the map does."""
+    return insights.tile_local_topics(grid_weights(spark, tables_dir, grid_id))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicgrid.operators import area, grid, points as pts, tweets as tw
-from topicgrid.operators.common import balanced
 from topicgrid.plans.workspace import job_folder
 from topicgrid.schemas import POINTS
 from topicgrid.sources import grid_store, points_json, synthetic, tile_documents
@@ -24,7 +23,7 @@ TRENTINO = (10.0, 45.0, 12.0, 47.0)
 
 
 def _points(spark, d):
-    return balanced(read_table(spark, d, "points"))
+    return read_table(spark, d, "points")
 
 
 def _specs(spark, d):
@@ -36,7 +35,7 @@ def _requests(spark, d):
 
 
 def _tweets(spark, d):
-    return balanced(read_table(spark, d, "tweets"))
+    return read_table(spark, d, "tweets")
 
 
 def grid_weights(spark: SparkSession, tables_dir: str, grid_id: int = ITALY) -> DataFrame:
@@ -157,14 +156,14 @@ def request_outcome_counts(spark, tables_dir):
 
 def compute_area(spark, tables_dir, grid_id: int = ITALY, box=TRENTINO):
     spec = lookup_spec(_specs(spark, tables_dir), grid_id)
-    weights = grid.tile_topic_weights(_points(spark, tables_dir), spec)
+    weights = grid.tile_topic_weights(area.near_box(_points(spark, tables_dir), spec, *box), spec)
     return area.compute_area(weights, spec, *box)
 
 
 def italy_trentino_topics(spark, tables_dir, threshold: float = area.DEFAULT_THRESHOLD):
     """The documented example: ranked topics of the box 10, 45, 12, 47 on the italy grid."""
     spec = lookup_spec(_specs(spark, tables_dir), ITALY)
-    weights = grid.tile_topic_weights(_points(spark, tables_dir), spec)
+    weights = grid.tile_topic_weights(area.near_box(_points(spark, tables_dir), spec, *TRENTINO), spec)
     merged = area.box_weights(weights, spec, *TRENTINO)
     above = merged.filter(F.col("weight") > F.lit(threshold))
     from topicgrid.operators.ranking import rank_rows
@@ -183,6 +182,27 @@ def build_grid_store(spark, tables_dir, grid_id: int = ITALY):
     return grid_store.load_grid(spark, path).select("grid_id", "ix", "iy", "keyword", "weight")
 
 
+def store_grid(points: DataFrame, store: str, x0: float, y0: float, x1: float, y1: float, size: float) -> None:
+    """Build one grid of any bounds and tile size from the points and store it in the folder `store`."""
+    spec = GridSpec.of(x0, y0, x1, y1, size)
+    weights = grid.tile_topic_weights(points, spec).withColumn("grid_id", F.lit(spec.grid_id).cast("long"))
+    grid_store.save_grid(weights, [spec], store)
+
+
+def ask_store(spark: SparkSession, store: str, x0: float, y0: float, x1: float, y1: float,
+              threshold: float = area.DEFAULT_THRESHOLD) -> DataFrame:
+    """One row, main and topics: the answer for a box from a store that holds one grid."""
+    (spec,) = grid_store.load_definitions(spark, store)
+    return area.compute_area(grid_store.load_grid(spark, store), spec, x0, y0, x1, y1, threshold)
+
+
+def build_then_ask(spark, tables_dir, bounds=(9.0, 36.0, 17.0, 48.0), size: float = 1.0, box=TRENTINO):
+    """Store a grid that no table defines, then answer a box from the store alone."""
+    store = job_folder(spark, "own_grid", tables_dir, str(bounds), str(size))
+    store_grid(_points(spark, tables_dir), store, *bounds, size)
+    return ask_store(spark, store, *box)
+
+
 def answer_from_store(spark: SparkSession, store: str, requests: DataFrame, specs: DataFrame,
                       grid_id: int) -> DataFrame:
     """Answer one grid's requests from a stored grid, never touching the points.
@@ -227,10 +247,18 @@ def merge_points_into_grid(spark, tables_dir, grid_id: int = ITALY):
     spec = lookup_spec(_specs(spark, tables_dir), grid_id)
     batch_points = collect_tweet_points(spark, tables_dir)
     batch = grid.tile_topic_weights(batch_points, spec).withColumn("grid_id", F.lit(grid_id).cast("long"))
-    grid_store.merge_into_grid(spark, store, batch)
+    grid_store.merge_into_grid(spark, store, batch, "collected posts")
     return grid_store.load_grid(spark, store).select("ix", "iy", "keyword", "weight")
 
 
+def grid_diff(spark, tables_dir, grid_id: int = ITALY):
+    """What differs between the stored grid built from the points and the one built from the posts."""
+    build_grid_store(spark, tables_dir, grid_id)
+    tweets_to_grid(spark, tables_dir, grid_id)
+    return grid_store.diff_grids(spark, job_folder(spark, "grid_store", tables_dir, str(grid_id)),
+                                 job_folder(spark, "tweets_grid", tables_dir, str(grid_id)))
+
+
 # ----------------------------------------------------------------- points
 
 def clean_points(spark, tables_dir):
