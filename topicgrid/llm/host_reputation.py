@@ -1,10 +1,11 @@
 """URL filtering by rules, and by the reputation of hosts where no rule speaks.
 
-Pages that a rule decides are labelled outcomes. The share of blocked pages
-of a host is shrunk towards that of its registered domain, and this one
-towards its suffix's, through beta-binomial priors whose strength is
-estimated from the outcomes themselves. A page is blocked if even the lower
-bound of its host's posterior share lies above a threshold.
+The share of a host's pages that rules block is shrunk towards that of its
+registered domain, and this one towards its suffix's, through beta-binomial
+priors whose strength is estimated from the pages themselves. Pages without a
+rule count as not blocked: where rules can only block, the pages they decide
+would make any host look bad. A page is blocked if even the lower bound of its
+host's posterior share lies above a threshold.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def longest_rule(rules: tuple[tuple[str, str], ...]) -> Column:
 
 
 def _strength(groups: DataFrame) -> float:
-    """How many outcomes the prior is worth, by the method of moments, from blocked, n and prior mean of each group."""
+    """How many pages the prior is worth, by the method of moments, from blocked, n and prior mean of each group."""
     spread = F.col("mean") * (1 - F.col("mean"))
     row = groups.agg(F.sum(F.col("n") * F.pow(F.col("blocked") / F.col("n") - F.col("mean"), 2)).alias("found"),
                      F.sum(spread).alias("least"), F.sum(spread * (F.col("n") - 1)).alias("room")).first()
@@ -48,17 +49,19 @@ def _strength(groups: DataFrame) -> float:
     return 1 / correlation - 1
 
 
-def reputations(outcomes: DataFrame) -> tuple[DataFrame, ...]:
+def reputations(pages: DataFrame) -> tuple[DataFrame, ...]:
     """One table a level (suffix, domain, site): its key, and a and b of the posterior beta distribution.
 
-    `outcomes` has host and blocked (1 or 0). The top level starts from an even prior worth two outcomes.
+    `pages` has host and verdict, null where no rule fits. Suffixes, domains and sites without any verdict
+    are left out. The top level starts from an even prior worth two pages.
     """
-    counts = outcomes.groupBy("host").agg(F.sum("blocked").alias("blocked"), F.count("*").alias("n")).checkpoint()
+    counts = pages.groupBy("host").agg(F.count_if(F.col("verdict") == "block").alias("blocked"), F.count("verdict").alias("decided"),
+                                       F.count("*").alias("n")).checkpoint()
     tables: list[DataFrame] = []
     above = None
     for name, key in _LEVELS:
         groups = counts.groupBy(F.expr(key).alias(name), *([F.expr(above).alias("above")] if above else [])).agg(
-            F.sum("blocked").alias("blocked"), F.sum("n").alias("n"))
+            F.sum("blocked").alias("blocked"), F.sum("decided").alias("decided"), F.sum("n").alias("n")).where("decided > 0")
         if above:
             upper = tables[-1].select(F.col(tables[-1].columns[0]).alias("above"), (F.col("a") / (F.col("a") + F.col("b"))).alias("mean"))
             groups = groups.join(upper, "above")
@@ -75,13 +78,13 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, thr
                deviations: float = 2.0) -> DataFrame:
     """Per page page_id, host, path, rule, verdict and blocked_share, the lower bound for its host.
 
-    A host without outcomes is judged by its domain, then by its suffix.
-    Without any, its share is 0 and the page is allowed.
+    A host on which no rule decides a page is judged by its domain, then by its
+    suffix. Without any such page, its share is 0 and the page is allowed.
     """
     host, path = split_url()
     judged = (pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("fit", longest_rule(rules))
               .select("page_id", "host", "path", "fit.rule", "fit.verdict"))
-    tables = reputations(judged.where("rule IS NOT NULL").select("host", (F.col("verdict") == "block").cast("int").alias("blocked")))
+    tables = reputations(judged.select("host", "verdict"))
     total = F.col("a") + F.col("b")
     bound = F.col("a") / total - deviations * F.sqrt(F.col("a") * F.col("b") / (total * total * (total + 1)))
     # judged per host first, so that a host with most of the pages is one row here
