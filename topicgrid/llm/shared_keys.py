@@ -23,12 +23,13 @@ def bucket_count(spark: SparkSession) -> int:
     return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _runs(sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First index and length of every run of equal keys."""
-    if not len(sorted_keys):
+def _runs(*sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First index and length of every run of equal keys, or of keys equal in all the arrays."""
+    n = len(sorted_keys[0])
+    if not n:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    first = np.flatnonzero(np.concatenate(([True], sorted_keys[1:] != sorted_keys[:-1])))
-    return first, np.diff(np.append(first, len(sorted_keys)))
+    first = np.flatnonzero(np.concatenate(([True], np.logical_or.reduce([k[1:] != k[:-1] for k in sorted_keys]))))
+    return first, np.diff(np.append(first, n))
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -59,10 +60,11 @@ def pack(keys: np.ndarray, routes: np.ndarray, owners: np.ndarray, places: np.nd
 
     keys are uint64 or uint32, routes a second hash of the same content that
     picks the bucket, owners int64 row keys and places int32 positions.
+    Different contents with equal keys are told apart by their routes.
     """
     order = np.lexsort((routes, keys))
     keys, routes, owners, places = keys[order], routes[order], owners[order], places[order].astype(np.int32)
-    first, counts = _runs(keys)
+    first, counts = _runs(keys, routes)
     rows = _rows((routes[first] % np.uint64(buckets)).astype(np.int32), False, owners[first], places[first], keys[first])
     if (counts > 1).any():
         repeated = np.repeat(counts > 1, counts)
