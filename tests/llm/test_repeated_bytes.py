@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from topicgrid.llm import repeated_bytes
 from topicgrid.llm.repeated_bytes import stretch_digests
@@ -19,8 +20,10 @@ def brute_force(rows, window):
     return Counter(out)
 
 
+@pytest.mark.parametrize("common", [0, 3, 64])
 @pytest.mark.parametrize("window,longest", [(3, 1024), (20, 7), (50, 5), (200, 1024)])
-def test_equals_brute_force(spark, documents, monkeypatch, window, longest):
+def test_equals_brute_force(spark, documents, monkeypatch, window, longest, common):
+    monkeypatch.setattr(repeated_bytes, "_COMMON", common)
     monkeypatch.setattr(repeated_bytes, "GRAM", min(repeated_bytes.GRAM, window * 2 // 3))
     monkeypatch.setattr(repeated_bytes, "_LONGEST", longest)
     rng = random.Random(window)
@@ -35,5 +38,18 @@ def test_equals_brute_force(spark, documents, monkeypatch, window, longest):
     assert Counter(map(tuple, found.collect())) == brute_force(rows, window)
 
 
+def test_windows_around_a_common_passage_spread_over_all_buckets(spark, documents, monkeypatch):
+    sent = []
+    meet = repeated_bytes.repeated_places
+    monkeypatch.setattr(repeated_bytes, "repeated_places", lambda packed, *rest: sent.append(packed) or meet(packed, *rest))
+    rng = random.Random(1)
+    draw = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    passage = draw(210)
+    rows = [(i, draw(300) + passage + draw(300)) for i in range(200)]
+    assert min(r.n_removed for r in stretch_digests(documents(rows)).collect()) >= 210
+    sizes = [r.size for r in sent[-1].groupBy("bucket").agg(F.sum(F.length("keys")).alias("size")).collect()]
+    assert len(sent) == 2 and len(sizes) == repeated_bytes.bucket_count(spark) and max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
 def test_empty_table(spark, documents):
     assert stretch_digests(documents([])).count() == 0

@@ -4,7 +4,9 @@ Every `window` bytes are represented by their smallest gram: the 40 bytes in
 them with the lowest hash. Equal windows have equal grams, and neighbouring
 windows mostly share one. So the corpus is searched for grams that occur
 twice, and only the stretches of text around those are brought together, by
-gram, and compared window by window. Nothing crosses the end of a text.
+gram, and compared window by window. A gram with many different stretches
+would fill one task, so their windows are dealt out by their own hashes
+instead. Nothing crosses the end of a text.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from topicgrid.llm.shared_keys import PACKED, bucket_count, pack, repeated_place
 GRAM = 40
 #: Windows in one stretch at most; only very repetitive text reaches it.
 _LONGEST = 1024
+#: A gram is common if it has more stretches than this, and than this part of a bucket's even share.
+_COMMON, _PART = 64, 16
 _STRETCH = "bucket int, row_key long, start int, windows int, data binary"
 
 
@@ -74,10 +78,9 @@ def repeated_stretches(documents: DataFrame, window: int = 200) -> DataFrame:
         return pack(keys.astype(np.uint32), mix(keys), np.asarray(batch.column("row_key"))[texts],
                     at - offsets[texts], buckets)
 
-    def stretches(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+    def stretches(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """Bytes and text offsets; start, windows, gram and text of every stretch; those that differ, and those with equals here."""
         data, offsets = text_bytes(batch.column("text"))
-        if len(data) < window:
-            return None
         lists = batch.column("places")
         texts = np.repeat(np.arange(len(lists)), np.asarray(pa.compute.list_value_length(lists)))
         hashes, lowest, whole = _grams(data, offsets, window, gram)
@@ -88,22 +91,41 @@ def repeated_stretches(documents: DataFrame, window: int = 200) -> DataFrame:
         part = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         starts = np.repeat(first, pieces) + part * _LONGEST
         counts = np.minimum(np.repeat(first + sizes, pieces) - starts, _LONGEST)
-        # equal stretches of this chunk are repeated as they are; one of them travels for all
         content = range_hashes(data.astype(np.uint64) + np.uint64(1), starts, starts + counts + window - 1)
         order = np.lexsort((counts, content))
         begin, copies = _runs_of(content[order]) if len(order) else (order, order)
-        again = order[np.repeat(copies > 1, copies)]
-        sent = order[begin]
         texts = np.searchsorted(offsets, starts, side="right") - 1
+        return data, offsets, starts, counts, lowest[starts], texts, order[begin], order[np.repeat(copies > 1, copies)]
+
+    def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
+        *_, grams, _, sent, _ = stretches(batch)
+        grams, n = np.unique(grams[sent], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], names=["gram", "n"])
+
+    def carry(batch: pa.RecordBatch) -> pa.RecordBatch:
+        data, offsets, starts, counts, grams, texts, sent, again = stretches(batch)
+        # equal stretches of this chunk are repeated as they are; one of them travels for all
+        sent = sent[~np.isin(grams[sent], common)]
         owners = np.asarray(batch.column("row_key"))[texts]
         at = np.concatenate((sent, again))
-        route = np.concatenate((mix(lowest[starts[sent]]), owners[again].view(np.uint64))) % np.uint64(buckets)
+        route = np.concatenate((mix(grams[sent]), owners[again].view(np.uint64))) % np.uint64(buckets)
         carried = [data[starts[i]:starts[i] + counts[i] + window - 1].tobytes() for i in sent] + [None] * len(again)
         return pa.RecordBatch.from_arrays(
             [pa.array(route.astype(np.int32)), pa.array(owners[at]), pa.array((starts - offsets[texts])[at].astype(np.int32)),
              pa.array(counts[at].astype(np.int32)), pa.array(carried, pa.binary())],
             names=["bucket", "row_key", "start", "windows", "data"])
 
+    def scatter(batch: pa.RecordBatch) -> pa.RecordBatch:
+        data, offsets, starts, counts, grams, texts, sent, _ = stretches(batch)
+        sent = sent[np.isin(grams[sent], common)]
+        size = counts[sent]
+        at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(starts[sent], size)
+        texts = np.repeat(texts[sent], size)
+        values = data.astype(np.uint64) + np.uint64(1)
+        second = range_hashes(values, at, at + window, base=1)
+        return pack(mix(range_hashes(values, at, at + window)) ^ second, mix(second),
+                    np.asarray(batch.column("row_key"))[texts], at - offsets[texts], buckets)
+
     def compare(table: pa.Table) -> pa.Table:
         owners, starts, counts = (table.column(c).to_numpy() for c in ("row_key", "start", "windows"))
         known = np.asarray(table.column("data").is_null())
@@ -127,9 +149,19 @@ def repeated_stretches(documents: DataFrame, window: int = 200) -> DataFrame:
 
     found = repeated_places(rows.select("row_key", "text").mapInArrow(over_chunks(anchors), PACKED), np.uint32)
     near = rows.join(found.withColumnRenamed("owner", "row_key"), "row_key").checkpoint()
-    runs = (near.select("row_key", "text", "places").mapInArrow(over_chunks(stretches), _STRETCH)
+    texts = near.select("row_key", "text", "places")
+    tallies = texts.mapInArrow(over_chunks(tally), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
+    least = max(_COMMON, (tallies.agg(F.sum("n")).first()[0] or 0) / (_PART * buckets))
+    # so many stretches each that there are _PART * buckets such grams at most
+    common = np.array([r.gram for r in tallies.where(F.col("n") > least).select("gram").collect()], np.int64).view(np.uint64)
+    runs = (texts.mapInArrow(over_chunks(carry), _STRETCH)
             .groupBy("bucket").applyInArrow(compare, "row_key long, start int, windows int")
             .groupBy("row_key").agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("counts")))
+    if len(common):
+        single = repeated_places(texts.mapInArrow(over_chunks(scatter), PACKED), np.uint64).select(
+            F.col("owner").alias("row_key"), F.col("places").alias("starts"), F.expr("array_repeat(1, size(places))").alias("counts"))
+        runs = runs.unionByName(single).groupBy("row_key").agg(
+            F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("counts")).alias("counts"))
     return near.drop("places").join(runs, "row_key")
 
 
