@@ -34,6 +34,12 @@ def test_held_out_accuracy_and_sentences(spark, documents, labelled):
     assert [r.sentence for r in toxic_sentences(odd, model).collect()] == ["A Grobbel"]
 
 
+def test_clean_sentences_add_nothing_however_many(spark, documents, labelled):
+    model = fit(*labelled[:2])
+    short, long = [r.toxicity for r in score(documents(["fine day", "fine day. " * 20000]), model).orderBy("doc_id").collect()]
+    assert long == pytest.approx(short) and long < 0.5
+
+
 def test_without_labels(spark, documents):
     empty = spark.createDataFrame([], "doc_id long, toxic int")
     model = fit(documents(["a b"]), empty)

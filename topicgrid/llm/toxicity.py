@@ -78,9 +78,9 @@ def sentence_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
             starts[begin] - offsets[text_of], ends[last] - offsets[text_of])
 
 
-def _safe(logits: np.ndarray, documents: np.ndarray, n: int) -> np.ndarray:
-    """Log probability that none of a document's sentences is toxic."""
-    return np.bincount(documents, -np.logaddexp(0, logits), minlength=n)
+def _safe(logits: np.ndarray, bias: float, documents: np.ndarray, n: int) -> np.ndarray:
+    """Log probability that none of a document's sentences is toxic, where one without evidence (a logit of `bias`) adds nothing."""
+    return np.bincount(documents, np.logaddexp(0, bias) - np.logaddexp(0, logits), minlength=n)
 
 
 def fit_weights(features: np.ndarray, sentences: np.ndarray, documents: np.ndarray, labels: np.ndarray, n: int,
@@ -95,15 +95,15 @@ def fit_weights(features: np.ndarray, sentences: np.ndarray, documents: np.ndarr
     for step in range(1, steps + 1):
         logits = theta[n] + np.bincount(sentences, theta[features], minlength=len(documents))
         leak = 1 / (1 + np.exp(-theta[n + 1]))
-        safe = np.exp(np.log1p(-leak) + _safe(logits, documents, len(labels)))
+        safe = np.exp(np.log1p(-leak) + _safe(logits, theta[n], documents, len(labels)))
         pull = np.where(labels > 0, -safe / np.maximum(1 - safe, 1e-6), 1.0) / size
         by_sentence = pull[documents] / (1 + np.exp(-logits))
         slope = np.concatenate((np.bincount(features, by_sentence[sentences], minlength=n) + penalty / size,
-                                [by_sentence.sum(), (pull * leak).sum()]))
+                                [(by_sentence - pull[documents] / (1 + np.exp(-theta[n]))).sum(), (pull * leak).sum()]))
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         theta -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
         theta[:n] = np.maximum(theta[:n], 0)
-        theta[n] = min(theta[n], -5.0)  # a sentence without evidence stays harmless, however many there are
+        theta[n] = min(theta[n], -5.0)  # a sentence with weak evidence only stays harmless
     return theta[:n], float(theta[n]), float(1 / (1 + np.exp(-theta[n + 1])))
 
 
@@ -162,7 +162,7 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         features, sentences, text_of, _, _ = sentence_features(batch.column("text"))
         logits = model.sentence_logits(features, sentences, len(text_of))
-        found = 1 - (1 - model.leak) * np.exp(_safe(logits, text_of, batch.num_rows))
+        found = 1 - (1 - model.leak) * np.exp(_safe(logits, model.bias, text_of, batch.num_rows))
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], names=[*batch.schema.names, "toxicity"])
 
     rows = documents.drop("toxicity")
