@@ -39,10 +39,3 @@ def sf0001(data_root):
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-")
-
-
-POINT_SCHEMA = "lat double, lng double, topics array<struct<keyword:string,weight:double>>"
-
-
-def topics(*pairs):
-    return [(k, float(w)) for k, w in pairs]

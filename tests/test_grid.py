@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from conftest import POINT_SCHEMA, topics
+from point_rows import POINT_SCHEMA, topics
 from topicgrid.operators import grid
 from topicgrid.spec import GridSpec, validate_specs
 

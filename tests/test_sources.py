@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import POINT_SCHEMA, topics
+from point_rows import POINT_SCHEMA, topics
 from test_grid import GOLDEN, golden
 from topicgrid.operators import grid
 from topicgrid.sources import grid_store, points_json, synthetic
