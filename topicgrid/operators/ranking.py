@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ORDERS = {
-    "weight_desc_keyword": [F.col("weight").desc(), F.col("keyword").asc()],
-    "weight_desc_tile": [F.col("weight").desc(), F.col("ix").asc(), F.col("iy").asc()],
-}
+
+def _order(name: str) -> list[Column]:
+    """Heaviest first, ties by the columns that `name` ends with."""
+    ties = {"weight_desc_keyword": ["keyword"], "weight_desc_tile": ["ix", "iy"]}[name]
+    return [F.col("weight").desc(), *[F.col(c).asc() for c in ties]]
 
 
 def top_k(df: DataFrame, keys: Sequence[str], order, k: int) -> DataFrame:
@@ -27,13 +28,13 @@ def top_k(df: DataFrame, keys: Sequence[str], order, k: int) -> DataFrame:
 
 def top_keywords_per_tile(weights: DataFrame, k: int = 3) -> DataFrame:
     """ix, iy, rank, keyword, weight: each tile's k heaviest keywords, ties by keyword."""
-    return top_k(weights, ["ix", "iy"], _ORDERS["weight_desc_keyword"], k).select(
+    return top_k(weights, ["ix", "iy"], _order("weight_desc_keyword"), k).select(
         "ix", "iy", "rank", "keyword", "weight")
 
 
 def keyword_top_tiles(weights: DataFrame, k: int = 5) -> DataFrame:
     """keyword, rank, ix, iy, weight: the k tiles where each keyword weighs most."""
-    return top_k(weights, ["keyword"], _ORDERS["weight_desc_tile"], k).select(
+    return top_k(weights, ["keyword"], _order("weight_desc_tile"), k).select(
         "keyword", "rank", "ix", "iy", "weight")
 
 
@@ -57,6 +58,6 @@ def global_rank(df: DataFrame, order) -> DataFrame:
 def rank_rows(df: DataFrame, keys: Sequence[str] = (), order: str = "weight_desc_keyword") -> DataFrame:
     """Rank rows by a named order, within key groups or over everything."""
     if keys:
-        w = Window.partitionBy(*keys).orderBy(*_ORDERS[order])
+        w = Window.partitionBy(*keys).orderBy(*_order(order))
         return df.withColumn("rank", F.row_number().over(w).cast("int"))
-    return global_rank(df, _ORDERS[order])
+    return global_rank(df, _order(order))
