@@ -48,8 +48,10 @@ def test_windows_around_a_common_passage_spread_over_all_buckets(spark, document
     rows = [(i, draw(300) + passage + draw(300)) for i in range(200)]
     assert min(r.n_removed for r in stretch_digests(documents(rows)).collect()) >= 210
     sizes = [r.size for r in sent[-1].groupBy("bucket").agg(F.sum(F.length("keys")).alias("size")).collect()]
-    assert len(sent) == 2 and len(sizes) == repeated_bytes.bucket_count(spark) and max(sizes) < 2 * sum(sizes) / len(sizes)
+    assert len(sent) == 2 and len(sizes) == repeated_bytes.bucket_count(documents(rows)) and max(sizes) < 2 * sum(sizes) / len(sizes)
 
 
-def test_empty_table(spark, documents):
+def test_empty_table_and_clashing_columns(spark, documents):
     assert stretch_digests(documents([])).count() == 0
+    clash = documents(["ab" * 150]).selectExpr("*", *(f"'x' AS {name}" for name in ("places", "starts", "counts", "row_key")))
+    assert stretch_digests(clash).first().n_removed == 300

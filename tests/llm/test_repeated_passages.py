@@ -44,5 +44,7 @@ def test_empty_table_and_clashing_columns(spark, documents):
     from pyspark.sql import functions as F
     assert passage_digests(documents([])).count() == 0
     text = " ".join(f"w{i}" for i in range(40))
-    clash = documents([text, text]).withColumn("owner", F.lit("x")).withColumn("bucket", F.lit(1))
+    clash = documents([text, text]).withColumns(
+        {name: F.lit("x") for name in ("owner", "bucket", "places", "starts", "row_key", "n_words")})
     assert [len(r.starts) for r in repeated_windows(clash).collect()] == [6, 6]
+    assert [r.n_removed for r in passage_digests(clash).collect()] == [40, 40]

@@ -2,13 +2,11 @@
 
 The model's normaliser replaces the longest prefix its compiled character map
 knows, again and again, and says from which source character each normalised
-one comes. Projecting pieces through that alignment gives their byte spans in
-the original text.
+one comes. Each text is encoded whole, and its pieces are projected through that
+one alignment to byte spans in the original text. Where a model changes nothing
+but spaces, running sums of the pieces' own lengths are the alignment.
 
-In BPE models whose pieces hold a space only at their start, merges never
-cross the start of a word, so each word with its leading spaces is encoded
-once and looked up afterwards. Other models and texts are encoded whole. The
-ids are the library's own either way.
+A task holds one text's ids as Python numbers: some 20 bytes for each byte of text.
 """
 
 from __future__ import annotations
@@ -18,100 +16,65 @@ import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from topicgrid.llm.arrays import over_chunks
 
 SPACE = "▁"
-_WORD = re.compile(" +[^ ]*")
-_INNER_SPACE = re.compile(f"[^{SPACE}]{SPACE}")
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
 
 
-class Segment:
-    """One encoded stretch of text: ids, their source byte spans, and the digits and bytes that digests need."""
-
-    __slots__ = ("decimals", "decoded", "ids", "size", "spans")
-
-    def __init__(self, ids: list[int], spans: list[tuple[int, int]], decoded: bytes, size: int):
-        self.ids, self.spans, self.decoded, self.size = ids, spans, decoded, size
-        self.decimals = ",".join(map(str, ids)).encode()
-
-
-class Encoder(dict):
-    """Segments by their text, each beginning with the space that the model puts before a word."""
-
-    #: Remembered segments, and the longest that is remembered; together they bound the memory.
-    LIMIT, LONGEST = 200_000, 64
+class Encoder:
+    """A model that encodes, decodes and tells where in the source each piece stands."""
 
     def __init__(self, model: bytes):
-        super().__init__()
         self.processor = SentencePieceProcessor(model_proto=model)
         self.normalizer = SentencePieceNormalizer(model_proto=model)
-        proto = sentencepiece_model_pb2.ModelProto.FromString(model)
-        kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
-        self.bytes = {p.piece for p in proto.pieces if p.type == kinds.BYTE}
-        spec = proto.normalizer_spec
-        self.prefixed = spec.add_dummy_prefix
-        self.by_word = (proto.trainer_spec.model_type == sentencepiece_model_pb2.TrainerSpec.BPE and self.prefixed
-                        and spec.escape_whitespaces and not spec.precompiled_charsmap
-                        and not spec.remove_extra_whitespaces and not any(
-                            p.type == kinds.USER_DEFINED or _INNER_SPACE.search(p.piece) for p in proto.pieces))
-
-    def __missing__(self, text: str) -> Segment:
-        made = self._encode(text)
-        if len(text) <= self.LONGEST:
-            if len(self) >= self.LIMIT:
-                self.clear()
-            self[text] = made
-        return made
-
-    def _encode(self, text: str) -> Segment:
-        source = text[1:]  # the library puts the first space back
-        pieces = self.processor.encode(source, out_type=str) if source else [SPACE]
-        _, origin = self.normalizer.normalize(source, with_offsets=True) if source else ("", [0, 0])
+        pieces = [self.processor.id_to_piece(i) for i in range(self.processor.get_piece_size())]
+        self.bytes = {p for i, p in enumerate(pieces) if self.processor.is_byte(i)}
+        self.sizes = np.array([1 if p in self.bytes else len(p.replace(SPACE, " ").encode()) for p in pieces], np.int64)
+        self.digits = [str(i).encode() for i in range(len(pieces))]
+
+    def encode(self, texts: list[str | None]) -> list[list[int]]:
+        return self.processor.encode([t or "" for t in texts], num_threads=1)
+
+    def decode(self, ids: list[int]) -> str:
+        return self.processor.decode(ids) if ids else ""
+
+    def spans(self, text: str | None, ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """First source byte and end of every piece; the space that the model puts before a text takes none."""
+        if not ids:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        ends = np.cumsum(self.sizes[ids]) - 1
+        if ends[-1] == len(text.encode()) and self._plain(text):
+            return np.concatenate(([0], ends[:-1])), ends
+        return self._aligned(text)
+
+    def _plain(self, text: str) -> bool:
+        """Whether normalising puts a space before the text, writes spaces as a sign and does nothing else."""
+        return SPACE not in text and self.normalizer.normalize(text) == SPACE + text.replace(" ", SPACE)
+
+    def _aligned(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        _, origin = self.normalizer.normalize(text, with_offsets=True)
         at = [0]
-        for char in source:
-            at.append(at[-1] + len(char.encode("utf-8", "replace")))
-        spans, decoded, char, part = [], [], 0, 0
-        for piece in pieces:
+        for char in text:
+            at.append(at[-1] + len(char.encode()))
+        spans, char, part = [], 0, 0
+        for piece in self.processor.encode(text, out_type=str):
             if piece in self.bytes:  # one byte of a character that has no piece of its own
-                value = int(_BYTE.match(piece)[1], 16)
-                part = part if value & 0xC0 == 0x80 else 0
+                part = part if int(_BYTE.match(piece)[1], 16) & 0xC0 == 0x80 else 0
                 char += part == 0
                 start, end = at[origin[char - 1]], at[origin[char]]
                 spans.append((min(start + part, end), min(start + part + 1, end)))
                 part += 1
-                decoded.append(bytes([value]))
             else:
                 spans.append((at[origin[char]], at[origin[char + len(piece)]]))
                 char += len(piece)
-                decoded.append(piece.replace(SPACE, " ").encode())
-        return Segment(self.processor.piece_to_id(pieces), spans, b"".join(decoded), at[-1])
-
-    def segments(self, text: str | None) -> list[Segment]:
-        if not text:
-            return []
-        if self.by_word and SPACE not in text:
-            return list(map(self.__getitem__, _WORD.findall(" " + text)))
-        return [self._encode(" " + text)]
-
-    def decode(self, segments: list[Segment]) -> bytes:
-        """The UTF-8 bytes of what the library's decode() makes of the ids."""
-        if not self.by_word:
-            return self.processor.decode([i for s in segments for i in s.ids]).encode()
-        return b"".join([s.decoded for s in segments])[1:]
-
-
-def spans(segments: list[Segment]) -> Iterator[tuple[int, int, int]]:
-    """Id, first source byte and end of every piece; a word's first piece takes in the space before it."""
-    start = 0
-    for segment in segments:
-        for k, (piece, (a, b)) in enumerate(zip(segment.ids, segment.spans, strict=True)):
-            yield piece, start + a - (k == 0 and start > 0), start + b
-        start += segment.size + 1
+        starts, ends = np.array(spans, np.int64).T
+        return starts, ends
 
 
 def _model(model_file: str) -> bytes:
@@ -131,11 +94,10 @@ def encode(documents: DataFrame, model_file: str, with_spans: bool = True) -> Da
         encoder = Encoder(model)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            made = [encoder.segments(t.as_py()) for t in batch.column("text")]
-            columns = [[[i for s in doc for i in s.ids] for doc in made]]
+            texts = batch.column("text").to_pylist()
+            columns = [encoder.encode(texts)]
             if with_spans:
-                placed = [list(spans(doc)) for doc in made]
-                columns += [[[p[k] for p in doc] for doc in placed] for k in (1, 2)]
+                columns += zip(*(encoder.spans(*pair) for pair in zip(texts, columns[0], strict=True)), strict=True)
             return pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(c, pa.list_(pa.int32())) for c in columns)], ["doc_id", *names])
         yield from over_chunks(step)(batches)
@@ -148,7 +110,7 @@ def encode(documents: DataFrame, model_file: str, with_spans: bool = True) -> Da
 def encoding_digests(documents: DataFrame, model_file: str) -> DataFrame:
     """doc_id, n_tokens, ids_sha256, decoded_sha256, and n_bytes, the end of the last piece in the source.
 
-    The digests are taken inside the tasks, so no id lists travel.
+    The digests are taken inside the tasks, so no id lists travel. A null or empty text has no pieces.
     """
     model = _model(model_file)
 
@@ -156,13 +118,11 @@ def encoding_digests(documents: DataFrame, model_file: str) -> DataFrame:
         encoder = Encoder(model)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            rows = []
-            for text in batch.column("text"):
-                made = encoder.segments(text.as_py())
-                rows.append((sum([len(s.ids) for s in made]),
-                             hashlib.sha256(b",".join([s.decimals for s in made])).hexdigest(),
-                             hashlib.sha256(encoder.decode(made)).hexdigest(),
-                             max(sum([s.size + 1 for s in made]) - 1, 0)))
+            rows, texts = [], batch.column("text").to_pylist()
+            for text, ids in zip(texts, encoder.encode(texts), strict=True):
+                _, ends = encoder.spans(text, ids)
+                rows.append((len(ids), hashlib.sha256(b",".join([encoder.digits[i] for i in ids])).hexdigest(),
+                             hashlib.sha256(encoder.decode(ids).encode()).hexdigest(), int(ends[-1]) if ids else 0))
             n_tokens, ids, decoded, n_bytes = zip(*rows, strict=True)
             return pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n_tokens, pa.int64()), pa.array(ids), pa.array(decoded),

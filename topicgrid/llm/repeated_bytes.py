@@ -54,15 +54,15 @@ def _runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_stretches(documents: DataFrame, window: int = 200) -> DataFrame:
-    """The rows that hold a repeated window, with `starts` and `counts`: runs of byte positions at which one begins.
+    """row_key, doc_id and text of the rows that hold a repeated window, with `starts` and `counts`: runs of byte positions at which one begins.
 
     A window is repeated if its bytes also start anywhere else, in the same
     text or another, overlaps included. Rows that repeat both id and text are
     each other's copies. A null or short text has no window.
     """
     gram = min(GRAM, window)
-    buckets = bucket_count(documents.sparkSession)
-    rows = documents.withColumn("row_key", row_key())
+    buckets = bucket_count(documents)
+    rows = documents.select(row_key().alias("row_key"), "doc_id", "text")
 
     def anchors(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         data, offsets = text_bytes(batch.column("text"))
@@ -147,7 +147,7 @@ def repeated_stretches(documents: DataFrame, window: int = 200) -> DataFrame:
                          "start": np.concatenate((starts[known], starts[~known][stretch[opens]] + inner[opens].astype(np.int32))),
                          "windows": np.concatenate((counts[known], (closes - opens).astype(np.int32)))})
 
-    found = repeated_places(rows.select("row_key", "text").mapInArrow(over_chunks(anchors), PACKED), np.uint32)
+    found = repeated_places(rows.select("row_key", "text").mapInArrow(over_chunks(anchors), PACKED), np.uint32, buckets)
     near = rows.join(found.withColumnRenamed("owner", "row_key"), "row_key").checkpoint()
     texts = near.select("row_key", "text", "places")
     tallies = texts.mapInArrow(over_chunks(tally), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
@@ -158,7 +158,7 @@ def repeated_stretches(documents: DataFrame, window: int = 200) -> DataFrame:
             .groupBy("bucket").applyInArrow(compare, "row_key long, start int, windows int")
             .groupBy("row_key").agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("counts")))
     if len(common):
-        single = repeated_places(texts.mapInArrow(over_chunks(scatter), PACKED), np.uint64).select(
+        single = repeated_places(texts.mapInArrow(over_chunks(scatter), PACKED), np.uint64, buckets).select(
             F.col("owner").alias("row_key"), F.col("places").alias("starts"), F.expr("array_repeat(1, size(places))").alias("counts"))
         runs = runs.unionByName(single).groupBy("row_key").agg(
             F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("counts")).alias("counts"))

@@ -50,7 +50,7 @@ def _send(words: np.ndarray, starts: np.ndarray, size: int, owners: np.ndarray,
 
 
 def repeated_windows(documents: DataFrame, window: int = 35) -> DataFrame:
-    """The rows that hold a repeated window, with `starts`: the word numbers at which one begins.
+    """row_key, doc_id and text of the rows that hold a repeated window, with `starts`: the word numbers at which one begins.
 
     Words are split at ASCII white space. A window is repeated if its words
     also start anywhere else, in the same text or another. Rows without a
@@ -58,8 +58,8 @@ def repeated_windows(documents: DataFrame, window: int = 35) -> DataFrame:
     repeat both id and text are each other's copies.
     """
     period, cover, block = _cover(window)
-    buckets = bucket_count(documents.sparkSession)
-    rows = documents.withColumn("row_key", row_key())
+    buckets = bucket_count(documents)
+    rows = documents.select(row_key().alias("row_key"), "doc_id", "text")
     on_cover = np.isin(np.arange(period), cover)
 
     def anchors(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -88,11 +88,11 @@ def repeated_windows(documents: DataFrame, window: int = 35) -> DataFrame:
         return _send(word_hashes(data, starts, ends), at, window, owners, at - first[texts], buckets, np.uint64)
 
     text = rows.select("row_key", "text")
-    found = repeated_places(text.mapInArrow(over_chunks(anchors), PACKED), np.uint32)
+    found = repeated_places(text.mapInArrow(over_chunks(anchors), PACKED), np.uint32, buckets)
     near = (rows.join(found.withColumnRenamed("owner", "row_key"), "row_key")
             .checkpoint())
     again = repeated_places(near.select("row_key", "text", "places")
-                            .mapInArrow(over_chunks(windows), PACKED), np.uint64)
+                            .mapInArrow(over_chunks(windows), PACKED), np.uint64, buckets)
     return near.drop("places").join(again.select(F.col("owner").alias("row_key"), F.col("places").alias("starts")),
                                     "row_key")
 

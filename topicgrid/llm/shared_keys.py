@@ -3,15 +3,15 @@
 Each task sends every distinct key once, packed with the other keys of its
 bucket, so a key that a third of all rows hold costs one entry a chunk of
 text. Occurrences that meet inside a chunk are reported by the task itself.
-A bucket is one hash range of all keys; their number follows
-spark.sql.shuffle.partitions, which is what bounds a bucket's memory.
+A bucket is one hash range of all keys; their number follows the size of the
+texts, which is what bounds a bucket's memory.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PACKED = "bucket int, met boolean, owners binary, counts binary, places binary, keys binary"
@@ -19,8 +19,14 @@ _ARROW = pa.schema([("bucket", pa.int32()), ("met", pa.bool_()), *((c, pa.binary
     "owners", "counts", "places", "keys"))])
 
 
-def bucket_count(spark: SparkSession) -> int:
-    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+#: Bytes of text that send their keys to one bucket.
+BUCKET_BYTES = 1 << 24
+
+
+def bucket_count(texts: DataFrame) -> int:
+    """Enough buckets for all tasks, and so many that none outgrows a task however much text there is."""
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return max(2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
 
 
 def _runs(*sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,6 +60,17 @@ def _rows(buckets: np.ndarray, met: bool, owners: np.ndarray, places: np.ndarray
     return rows
 
 
+def _by_owner(owners: np.ndarray, places: np.ndarray, buckets: int) -> list[tuple]:
+    """Occurrences known to be repeated, which need no key any more."""
+    return _rows((owners.view(np.uint64) % np.uint64(buckets)).astype(np.int32), True, owners, places, np.zeros(len(owners), np.uint8))
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _ARROW.types, strict=True)]
+        if rows else [pa.array([], t) for t in _ARROW.types], schema=_ARROW)
+
+
 def pack(keys: np.ndarray, routes: np.ndarray, owners: np.ndarray, places: np.ndarray,
          buckets: int) -> pa.RecordBatch:
     """The occurrences of one chunk, ready to be dealt out by bucket.
@@ -68,12 +85,8 @@ def pack(keys: np.ndarray, routes: np.ndarray, owners: np.ndarray, places: np.nd
     rows = _rows((routes[first] % np.uint64(buckets)).astype(np.int32), False, owners[first], places[first], keys[first])
     if (counts > 1).any():
         repeated = np.repeat(counts > 1, counts)
-        own = owners[repeated]
-        rows += _rows((own.view(np.uint64) % np.uint64(buckets)).astype(np.int32), True, own, places[repeated],
-                      np.zeros(len(own), np.uint8))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _ARROW.types, strict=True)]
-        if rows else [pa.array([], t) for t in _ARROW.types], schema=_ARROW)
+        rows += _by_owner(owners[repeated], places[repeated], buckets)
+    return _batch(rows)
 
 
 def _meetings(table: pa.Table, kind: type, across_owners: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -97,24 +110,26 @@ def _meetings(table: pa.Table, kind: type, across_owners: bool) -> tuple[np.ndar
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
-def repeated_places(packed: DataFrame, kind: type, across_owners: bool = False) -> DataFrame:
+def repeated_places(packed: DataFrame, kind: type, buckets: int, across_owners: bool = False) -> DataFrame:
     """(owner, places): for each owner all places whose key occurs anywhere else.
 
     With `across_owners` a key must occur with another owner; then a chunk may hold an owner once only.
     """
     def meet(table: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_batch(_by_owner(*_meetings(table, kind, across_owners), buckets))])
+
+    def gather(table: pa.Table) -> pa.Table:
         owners, places = _meetings(table, kind, across_owners)
+        order = np.lexsort((places, owners))
+        owners, places = owners[order], places[order]
         if across_owners:  # an owner with many copies reports each place once
-            order = np.lexsort((places, owners))
-            owners, places = owners[order], places[order]
             new = np.ones(len(owners), bool)
             new[1:] = (owners[1:] != owners[:-1]) | (places[1:] != places[:-1])
             owners, places = owners[new], places[new]
-        order = np.argsort(owners, kind="stable")
-        first, counts = _runs(owners[order])
-        offsets = np.append(first, len(owners)).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(places[order]))
-        return pa.table({"owner": owners[order][first], "places": lists})
-
-    return (packed.groupBy("bucket").applyInArrow(meet, "owner long, places array<int>")
-            .groupBy("owner").agg(F.flatten(F.collect_list("places")).alias("places")))
+        first, _ = _runs(owners)
+        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(owners)).astype(np.int32)), pa.array(places))
+        return pa.table({"owner": owners[first], "places": lists})
+
+    # what a bucket finds travels packed too, dealt out by owner, so the rows follow the buckets and not what they share
+    return (packed.groupBy("bucket").applyInArrow(meet, PACKED)
+            .groupBy("bucket").applyInArrow(gather, "owner long, places array<int>"))

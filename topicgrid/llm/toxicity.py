@@ -157,16 +157,16 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS)
     return Model(words[weights > 0], weights[weights > 0], bias, leak)
 
 
-def score(documents: DataFrame, model: Model) -> DataFrame:
-    """The documents with a column toxicity from 0 to 1. A text without words scores the leak alone."""
+def score(documents: DataFrame, model: Model, column: str = "toxicity") -> DataFrame:
+    """The documents with a `column` from 0 to 1, in place of any of that name. A text without words scores the leak alone."""
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         features, sentences, text_of, _, _ = sentence_features(batch.column("text"))
         logits = model.sentence_logits(features, sentences, len(text_of))
         found = 1 - (1 - model.leak) * np.exp(_safe(logits, model.bias, text_of, batch.num_rows))
-        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], names=[*batch.schema.names, "toxicity"])
+        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], names=[*batch.schema.names, column])
 
-    rows = documents.drop("toxicity")
-    schema = T.StructType([*rows.schema, T.StructField("toxicity", T.DoubleType())])
+    rows = documents.drop(column)
+    schema = T.StructType([*rows.schema, T.StructField(column, T.DoubleType())])
     return rows.mapInArrow(over_chunks(step), schema)
 
 
