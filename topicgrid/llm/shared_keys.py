@@ -115,8 +115,11 @@ def repeated_places(packed: DataFrame, kind: type, buckets: int, across_owners:
 
     With `across_owners` a key must occur with another owner; then a chunk may hold an owner once only.
     """
+    # places found are far fewer bytes than the keys sent, so they gather in fewer buckets
+    gathered = buckets // 3 + 1
+
     def meet(table: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_batch(_by_owner(*_meetings(table, kind, across_owners), buckets))])
+        return pa.Table.from_batches([_batch(_by_owner(*_meetings(table, kind, across_owners), gathered))])
 
     def gather(table: pa.Table) -> pa.Table:
         owners, places = _meetings(table, kind, across_owners)
