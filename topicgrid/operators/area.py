@@ -10,7 +10,7 @@ joined back to the requests afterwards.
 
 from __future__ import annotations
 
-from typing import Optional
+from typing import Callable, Optional, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +25,9 @@ RANGE = ("grid_id", "lo_x", "hi_x", "lo_y", "hi_y")
 DEFAULT_THRESHOLD = 4.0
 
 
-def parse_area_requests(requests: DataFrame) -> DataFrame:
-    """request_id, grid_id, parsed bounds and status ('ok', 'bad_bounds' or 'inverted')."""
-    parsed = requests.select("request_id", "grid_id", *[parse_bound(F.col(b)).alias(b) for b in BOUNDS])
+def parse_area_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """request_id, grid_id, parsed bounds and status ('ok', 'bad_bounds' or 'inverted'), after the columns in `keep`."""
+    parsed = requests.select(*keep, "request_id", "grid_id", *[parse_bound(F.col(b)).alias(b) for b in BOUNDS])
     bad = F.lit(False)
     for b in BOUNDS:
         bad = bad | F.col(b).isNull()
@@ -158,29 +158,38 @@ def area_ranked_topics(requests: DataFrame, specs: DataFrame, weights: DataFrame
         F.col("t.keyword").alias("keyword"), F.col("t.weight").alias("weight"))
 
 
-def answer_area_requests(requests: DataFrame, specs: DataFrame, weights: DataFrame,
-                         threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """One answer per logged request: status, main_keyword, main_weight, topics.
-
-    status is 'bad_grid', 'bad_bounds', 'inverted' or 'ok'; only 'ok' rows
-    carry an answer. ``weights`` must hold the long form of every grid the
-    requests use (or of the single grid they are restricted to).
-    """
-    parsed = parse_area_requests(requests)
+def classify_requests(requests: DataFrame, specs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Parsed requests, whose status is 'bad_grid', 'bad_bounds', 'inverted' or 'ok', the first that applies."""
+    parsed = parse_area_requests(requests, keep)
     valid_ids = bounded_broadcast(usable_specs(specs).select("grid_id", F.lit(True).alias("_usable")))
-    parsed = parsed.join(valid_ids, "grid_id", "left")
     status = F.when(F.col("_usable").isNull(), "bad_grid").otherwise(F.col("status"))
-    parsed = parsed.withColumn("status", status).drop("_usable")
-    ok = with_cover_range(parsed.filter(F.col("status") == "ok"), specs)
-    answers = summarize(range_topic_weights(ok, weights), RANGE, threshold)
-    ok_answers = ok.join(answers, list(RANGE), "left").select(
-        "request_id", F.col("main.keyword").alias("main_keyword"),
-        F.col("main.weight").alias("main_weight"),
+    return parsed.join(valid_ids, "grid_id", "left").withColumn("status", status).drop("_usable")
+
+
+def attach_answers(classified: DataFrame, answered: DataFrame) -> DataFrame:
+    """One row per request: the main and topics of `answered`, or nulls where it has no main topic or no row."""
+    answers = answered.select(
+        "request_id", F.col("main.keyword").alias("main_keyword"), F.col("main.weight").alias("main_weight"),
         F.when(F.col("main").isNotNull(), F.col("topics")).alias("topics"))
-    return parsed.select("request_id", "status").join(ok_answers, "request_id", "left").select(
+    return classified.select("request_id", "status").join(answers, "request_id", "left").select(
         "request_id", "status", "main_keyword", "main_weight", "topics")
 
 
+def answer_area_requests(requests: DataFrame, specs: DataFrame, weights: DataFrame,
+                         threshold: float = DEFAULT_THRESHOLD,
+                         merge: Callable[[DataFrame, DataFrame], DataFrame] = range_topic_weights) -> DataFrame:
+    """One answer per logged request: status, main_keyword, main_weight, topics.
+
+    Only 'ok' rows carry an answer. ``weights`` must hold the long form of every
+    grid the requests use (or of the single grid they are restricted to), or
+    whatever ``merge`` makes the keyword weights of covered ranges from.
+    """
+    classified = classify_requests(requests, specs)
+    ok = with_cover_range(classified.filter(F.col("status") == "ok"), specs)
+    answers = summarize(merge(ok, weights), RANGE, threshold)
+    return attach_answers(classified, ok.join(answers, list(RANGE), "left"))
+
+
 def compute_area(weights: DataFrame, spec: GridSpec, x0: float, y0: float, x1: float, y1: float,
                  threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """One answer for one box on one grid: a single row of main and topics.

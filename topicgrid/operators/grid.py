@@ -148,8 +148,8 @@ def tile_rows(weights: DataFrame, spec: GridSpec) -> DataFrame:
         "topics", F.col("topics")[0].alias("main"))
 
 
-def place_in_grids(points: DataFrame, specs: Iterable[GridSpec]) -> DataFrame:
-    """grid_id, ix, iy, topics: every point once for each grid that contains it.
+def place_in_grids(points: DataFrame, specs: Iterable[GridSpec], keep: Sequence[str] = ()) -> DataFrame:
+    """grid_id, ix, iy, topics and the columns in ``keep``: every point once for each grid that contains it.
 
     The definitions are one constant array that each point is exploded over,
     so the generated code is the same for one grid or thousands.
@@ -158,11 +158,11 @@ def place_in_grids(points: DataFrame, specs: Iterable[GridSpec]) -> DataFrame:
     grids = [F.struct(*[F.lit(s.as_dict()[name]).cast(DEFINITION_TYPES[name]).alias(name) for name in fields]) for s in specs]
     types = ",".join(f"{name}:{DEFINITION_TYPES[name]}" for name in fields)
     x, y, g = F.col("lng"), F.col("lat"), F.col("g")
-    return (points.select("lat", "lng", "topics").filter(~F.isnan(x) & ~F.isnan(y))
+    return (points.select("lat", "lng", "topics", *keep).filter(~F.isnan(x) & ~F.isnan(y))
             .select("*", F.explode(F.array(*grids).cast(f"array<struct<{types}>>")).alias("g"))
             .filter(x.between(g["x0"], g["x1"]) & y.between(g["y0"], g["y1"]))
             .select(g["grid_id"].alias("grid_id"), tile_index(x, g["X"], g["S"], g["nx"]).alias("ix"),
-                    tile_index(y, g["Y"], g["S"], g["ny"]).alias("iy"), "topics"))
+                    tile_index(y, g["Y"], g["S"], g["ny"]).alias("iy"), "topics", *keep))
 
 
 def build_all_grids(points: DataFrame, specs: Sequence[GridSpec]) -> DataFrame:

@@ -59,3 +59,23 @@ def tile_local_topics(weights: DataFrame, threshold: float = 4.0) -> DataFrame:
     ratio = F.when((tile != 0) & (everywhere != 0) & (total != 0), (F.col("weight") / tile) / (everywhere / total))
     return (weights.filter(F.col("weight") > threshold).join(tiles, ["ix", "iy"]).join(keywords, "keyword")
             .select("ix", "iy", "keyword", "weight", ratio.alias("ratio")))
+
+
+def topic_cube(posts: DataFrame, spec: GridSpec) -> DataFrame:
+    """Weight and people of every keyword by tile, day and language, with all subtotals.
+
+    ``posts`` are points with created_at, lang and user_id. by_tile, by_day and
+    by_lang tell what a row keeps apart, so a language that is null differs from
+    all languages together. Days are those of UTC.
+    """
+    entries = topic_entries(assign_tiles(posts, spec), keep=("ix", "iy", "created_at", "lang", "user_id"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("created_at") / F.lit(86_400_000_000)).cast("int"))
+    # an author's posts add up before they are repeated for each of the eight groupings
+    authors = (entries.groupBy("keyword", F.struct("ix", "iy").alias("tile"), day.alias("day"), "lang", "user_id")
+               .agg(F.sum(weight_decimal(F.col("weight"))).alias("w")))
+    apart = ("tile", "day", "lang")
+    sets = [["keyword", *[c for i, c in enumerate(apart) if chosen >> i & 1]] for chosen in range(8)]
+    cube = authors.groupingSets(sets, "keyword", *apart).agg(
+        *[(F.grouping(c) == 0).alias(f"by_{c}") for c in apart],
+        round2(F.sum("w")).alias("weight"), F.count_distinct("user_id").alias("people"))
+    return cube.select("keyword", "by_tile", "by_day", "by_lang", "tile.ix", "tile.iy", "day", "lang", "weight", "people")

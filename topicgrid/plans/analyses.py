@@ -116,3 +116,9 @@ def tile_keyword_trend(spark, tables_dir, grid_id: int = ITALY):
 def tile_local_topics(spark, tables_dir, grid_id: int = ITALY):
     """Topics that a tile talks about more than the rest of the map does."""
     return insights.tile_local_topics(grid_weights(spark, tables_dir, grid_id))
+
+
+def topic_cube(spark, tables_dir, grid_id: int = ITALY):
+    """Every keyword's weight and people by tile, day and language, with all subtotals."""
+    posts = tw.tweets_to_points(_tweets(spark, tables_dir), keep=("created_at", "lang", "user_id"))
+    return insights.topic_cube(posts, lookup_spec(_specs(spark, tables_dir), grid_id))

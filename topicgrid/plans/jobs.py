@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicgrid.operators import area, grid, points as pts, tweets as tw
+from topicgrid.operators import area, blocks, grid, points as pts, replay, tweets as tw
 from topicgrid.plans.workspace import job_folder
 from topicgrid.schemas import POINTS
 from topicgrid.sources import grid_store, points_json, synthetic, tile_documents
@@ -217,10 +217,7 @@ def answer_from_store(spark: SparkSession, store: str, requests: DataFrame, spec
     current = lookup_spec(specs, grid_id)
     if not stored[grid_id].same_definition(current):
         raise ValueError(f"stored grid {grid_id} was built with another definition")
-    spec = stored[grid_id]
-    stored_specs = spark.createDataFrame(
-        [(spec.grid_id, "stored", spec.x0, spec.y0, spec.x1, spec.y1, spec.size)],
-        "grid_id long, name string, x0 double, y0 double, x1 double, y1 double, size double")
+    stored_specs = grid_store.definition_table(spark, [stored[grid_id]])
     weights = grid_store.load_grid(spark, store).filter(F.col("grid_id") == grid_id)
     return area.answer_area_requests(requests.filter(F.col("grid_id") == grid_id), stored_specs, weights)
 
@@ -232,6 +229,29 @@ def query_stored_grid(spark, tables_dir, grid_id: int = ITALY):
     return answer_from_store(spark, store, _requests(spark, tables_dir), _specs(spark, tables_dir), grid_id)
 
 
+def answer_from_blocks(spark: SparkSession, store: str, requests: DataFrame) -> DataFrame:
+    """Answer requests on any stored grid from its pre-summed blocks, never touching the points."""
+    specs = grid_store.load_definitions(spark, store)
+    return area.answer_area_requests(requests, grid_store.definition_table(spark, specs), grid_store.load_blocks(spark, store),
+                                     merge=blocks.range_weights_from(specs))
+
+
+def stored_area_index(spark, tables_dir):
+    """Store every usable grid with pre-summed blocks, then answer all logged requests from the store alone."""
+    store = job_folder(spark, "area_index", tables_dir)
+    specs = collect_specs(_specs(spark, tables_dir))
+    grid_store.save_grid(grid.build_all_grids(_points(spark, tables_dir), specs), specs, store)
+    grid_store.save_blocks(spark, store)
+    return answer_from_blocks(spark, store, _requests(spark, tables_dir))
+
+
+def replay_area_requests(spark, tables_dir):
+    """Each logged request answered from the posts received by the time it was asked."""
+    specs = _specs(spark, tables_dir)
+    return replay.replay(_requests(spark, tables_dir), specs, collect_specs(specs),
+                         tw.tweets_to_points(_tweets(spark, tables_dir), keep=("received_at",)))
+
+
 def export_tile_documents(spark, tables_dir, grid_id: int = ITALY):
     spec = lookup_spec(_specs(spark, tables_dir), grid_id)
     rows = grid.tile_rows(grid.tile_topic_weights(_points(spark, tables_dir), spec), spec)
