@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from topicgrid.operators import area, insights, learning, sketches, spatial
+from topicgrid.operators import area, insights, learning, places, sketches, spatial, together
 from topicgrid.operators import grid
 from topicgrid.operators import tweets as tw
 from topicgrid.plans.jobs import ITALY, TRENTINO, _points, _specs, _tweets, grid_weights
@@ -122,3 +122,13 @@ def topic_cube(spark, tables_dir, grid_id: int = ITALY):
     """Every keyword's weight and people by tile, day and language, with all subtotals."""
     posts = tw.tweets_to_points(_tweets(spark, tables_dir), keep=("created_at", "lang", "user_id"))
     return insights.topic_cube(posts, lookup_spec(_specs(spark, tables_dir), grid_id))
+
+
+def topics_used_together(spark, tables_dir, threshold: int = 4):
+    """Sets of keywords that more than ``threshold`` posts mention together."""
+    return together.used_together(_tweets(spark, tables_dir), threshold)
+
+
+def places_holding_points(spark, tables_dir):
+    """How many points lie inside each place's outline, and their heaviest keyword."""
+    return places.points_in_places(_points(spark, tables_dir), _tweets(spark, tables_dir))
