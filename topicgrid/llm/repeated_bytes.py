@@ -25,6 +25,8 @@ from topicgrid.llm.shared_keys import PACKED, bucket_count, pack, repeated_place
 GRAM = 40
 #: Windows in one stretch at most; only very repetitive text reaches it.
 _LONGEST = 1024
+#: Groups that the stretches of one bucket are compared in; their windows' hashes take many times the stretches' own bytes.
+_GROUPS = 4
 #: A gram is common if it has more stretches than this, and than this part of a bucket's even share.
 _COMMON, _PART = 64, 16
 _STRETCH = "bucket int, row_key long, start int, windows int, data binary"
@@ -108,7 +110,7 @@ def repeated_stretches(documents: DataFrame, window: int = 200) -> DataFrame:
         sent = sent[~np.isin(grams[sent], common)]
         owners = np.asarray(batch.column("row_key"))[texts]
         at = np.concatenate((sent, again))
-        route = np.concatenate((mix(grams[sent]), owners[again].view(np.uint64))) % np.uint64(buckets)
+        route = np.concatenate((mix(grams[sent]), owners[again].view(np.uint64))) % np.uint64(_GROUPS * buckets)
         carried = [data[starts[i]:starts[i] + counts[i] + window - 1].tobytes() for i in sent] + [None] * len(again)
         return pa.RecordBatch.from_arrays(
             [pa.array(route.astype(np.int32)), pa.array(owners[at]), pa.array((starts - offsets[texts])[at].astype(np.int32)),
