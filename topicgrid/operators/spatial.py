@@ -110,28 +110,18 @@ def quadtree_tiles(points: DataFrame, spec: GridSpec, capacity: int = 1000, dept
                         bx["hi"].alias("x1"), by["hi"].alias("y1"), F.col("points").cast("long").alias("points"))
 
 
-def connected_regions(nodes: DataFrame) -> DataFrame:
-    """Label 4-connected tiles that share a keyword: ix, iy, keyword, region_id, region_tiles.
-
-    nodes: ix, iy, keyword (one row per tile). Labels start as the tile's own
-    (ix, iy) packed into a long and shrink to the component minimum by
-    alternating neighbour propagation and pointer jumping (a label adopts its
-    own label's label), which needs about log(diameter) rounds on long
-    chains. Each round is checkpointed to the shared checkpoint folder, so
-    the plan stays short and a lost executor only repeats one round.
+def smallest_connected(links: DataFrame) -> DataFrame:
+    """src, label: every node of `links` with the smallest node that links connect it to.
+
+    `links` (src, dst) holds each link in both directions and each node linked
+    with itself. Labels start as the node itself and shrink by alternating
+    neighbour propagation and pointer jumping (a label adopts its own label's
+    label), which needs about log(diameter) rounds on long chains. Each round is
+    checkpointed to the shared checkpoint folder, so the plan stays short and a
+    lost executor only repeats one round.
     """
-    pack = (F.col("ix").cast("long") * F.lit(1 << 32) + F.col("iy").cast("long"))
-    base = nodes.select("ix", "iy", "keyword", pack.alias("node")).checkpoint(eager=True)
-    # Each tile names its own position and its four edge neighbours'; an
-    # equi-join on (position, keyword) gives symmetric links plus a self-link,
-    # so one aggregation per round takes the minimum over the closed
-    # neighbourhood.
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx, dy in ((0, 0), (1, 0), (-1, 0), (0, 1), (0, -1))])
-    wanted = base.select("ix", "iy", "keyword", F.col("node").alias("src"), F.explode(offsets).alias("o")).select(
-        (F.col("ix") + F.col("o.dx")).alias("ix"), (F.col("iy") + F.col("o.dy")).alias("iy"), "keyword", "src")
-    edges = wanted.join(base, ["ix", "iy", "keyword"]).select("src", F.col("node").alias("dst")).checkpoint(eager=True)
-    labels = base.select(F.col("node").alias("src"), F.col("node").alias("label")).checkpoint(eager=True)
+    edges = links.checkpoint(eager=True)
+    labels = edges.select("src").distinct().withColumn("label", F.col("src")).checkpoint(eager=True)
     while True:
         spread = (edges.join(labels, "src").groupBy("dst").agg(F.min("label").alias("label"))
                   .checkpoint(eager=True))
@@ -145,8 +135,27 @@ def connected_regions(nodes: DataFrame) -> DataFrame:
             F.col("label") < F.col("old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    labels = labels.withColumnRenamed("src", "node")
+            return labels
+
+
+def connected_regions(nodes: DataFrame) -> DataFrame:
+    """Label 4-connected tiles that share a keyword: ix, iy, keyword, region_id, region_tiles.
+
+    nodes: ix, iy, keyword (one row per tile). A tile is the node (ix, iy) packed
+    into a long, and a region is named by its smallest one.
+    """
+    pack = (F.col("ix").cast("long") * F.lit(1 << 32) + F.col("iy").cast("long"))
+    base = nodes.select("ix", "iy", "keyword", pack.alias("node")).checkpoint(eager=True)
+    # Each tile names its own position and its four edge neighbours'; an
+    # equi-join on (position, keyword) gives symmetric links plus a self-link,
+    # so one aggregation per round takes the minimum over the closed
+    # neighbourhood.
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                        for dx, dy in ((0, 0), (1, 0), (-1, 0), (0, 1), (0, -1))])
+    wanted = base.select("ix", "iy", "keyword", F.col("node").alias("src"), F.explode(offsets).alias("o")).select(
+        (F.col("ix") + F.col("o.dx")).alias("ix"), (F.col("iy") + F.col("o.dy")).alias("iy"), "keyword", "src")
+    edges = wanted.join(base, ["ix", "iy", "keyword"]).select("src", F.col("node").alias("dst"))
+    labels = smallest_connected(edges).withColumnRenamed("src", "node")
     sizes = labels.groupBy("label").agg(F.count("*").alias("region_tiles"))
     region_id = (F.shiftright("label", 32) * 1000 + F.col("label").bitwiseAND(F.lit((1 << 32) - 1)))
     return (base.join(labels, "node").join(sizes, "label")

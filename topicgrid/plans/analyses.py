@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from topicgrid.operators import area, insights, learning, places, sketches, spatial, together
+from topicgrid.operators import (area, insights, learning, moves, nearest, places, sketches, spatial, spellings, spots,
+                                 together)
 from topicgrid.operators import grid
 from topicgrid.operators import tweets as tw
-from topicgrid.plans.jobs import ITALY, TRENTINO, _points, _specs, _tweets, grid_weights
+from topicgrid.plans.jobs import ITALY, TRENTINO, _points, _requests, _specs, _tweets, grid_weights
 from topicgrid.spec import lookup_spec
 
 ITALY_QUARTER = 4
@@ -132,3 +133,24 @@ def topics_used_together(spark, tables_dir, threshold: int = 4):
 def places_holding_points(spark, tables_dir):
     """How many points lie inside each place's outline, and their heaviest keyword."""
     return places.points_in_places(_points(spark, tables_dir), _tweets(spark, tables_dir))
+
+
+def dense_spots(spark, tables_dir, threshold: int = 4):
+    """Where points crowd together, whichever tile borders cut through."""
+    return spots.dense_spots(_points(spark, tables_dir), threshold)
+
+
+def nearest_posts(spark, tables_dir, k: int = 5):
+    """The posts nearest to the middle of each requested box, so that an empty area has something to show too."""
+    return nearest.nearest_posts(_requests(spark, tables_dir), _tweets(spark, tables_dir), k)
+
+
+def tile_moves(spark, tables_dir, grid_id: int = ITALY):
+    """Moves between tiles that authors' consecutive posts reveal."""
+    posts = tw.tweets_to_points(_tweets(spark, tables_dir), keep=("tweet_id", "user_id", "created_at"))
+    return moves.tile_moves(posts, lookup_spec(_specs(spark, tables_dir), grid_id))
+
+
+def merged_spellings_grid(spark, tables_dir, grid_id: int = ITALY):
+    """Tile weights with one row per topic, however people spell it."""
+    return spellings.merge_spellings(grid_weights(spark, tables_dir, grid_id))
