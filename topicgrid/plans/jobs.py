@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from topicgrid.operators import area, blocks, grid, points as pts, replay, tweets as tw
 from topicgrid.plans.workspace import job_folder
 from topicgrid.schemas import POINTS
-from topicgrid.sources import grid_store, points_json, synthetic, tile_documents
+from topicgrid.sources import author_store, grid_store, points_json, synthetic, tile_documents
 from topicgrid.sources.tables import read_table, table_path
 from topicgrid.spec import GridSpec, collect_specs, lookup_spec
 
@@ -386,6 +386,15 @@ def tweets_to_grid(spark, tables_dir, grid_id: int = ITALY):
     return grid_store.load_grid(spark, path).select("grid_id", "ix", "iy", "keyword", "weight")
 
 
+def forget_author(spark, tables_dir, user_id: int = 1530000000000000001, grid_id: int = ITALY):
+    """Store posts, points and grid, remove one account from all three, and return the grid that is left."""
+    spec = lookup_spec(_specs(spark, tables_dir), grid_id)
+    path = job_folder(spark, "author_store", tables_dir, str(grid_id))
+    author_store.save_posts(_posts(spark, tables_dir), spec, path)
+    author_store.forget_author(spark, path, spec, user_id)
+    return author_store.load_weights(spark, path).select(F.lit(grid_id).cast("long").alias("grid_id"), "ix", "iy", "keyword", "weight")
+
+
 def dedupe_tweets(spark, tables_dir):
     """Per post id: earliest arrival and copy count; writes one whole row per id."""
     posts = _posts(spark, tables_dir)
