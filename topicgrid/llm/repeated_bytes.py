@@ -5,8 +5,9 @@ them with the lowest hash. Equal windows have equal grams, and neighbouring
 windows mostly share one. So the corpus is searched for grams that occur
 twice, and only the stretches of text around those are brought together, by
 gram, and compared window by window. A gram with many different stretches
-would fill one task, so their windows are dealt out by their own hashes
-instead. Nothing crosses the end of a text.
+would fill one task. So the stretches of the whole corpus are counted in cells
+of grams first, and the windows of a common cell are dealt out by their own
+hashes instead. Nothing crosses the end of a text.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ GRAM = 40
 _LONGEST = 1024
 #: Groups that the stretches of one bucket are compared in; their windows' hashes take many times the stretches' own bytes.
 _GROUPS = 4
-#: A gram is common if it has more stretches than this, and than this part of a bucket's even share.
-_COMMON, _PART = 64, 16
+#: Cells of grams in each bucket. A cell is common if it has more stretches than _COMMON, and than _TIMES the even share.
+_CELLS, _COMMON, _TIMES = 64, 64, 4
 _STRETCH = "bucket int, row_key long, start int, windows int, data binary"
 
 
@@ -81,13 +82,18 @@ def repeated_stretches(documents: DataFrame, window: int = 200) -> DataFrame:
                     at - offsets[texts], buckets)
 
     def stretches(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        """Bytes and text offsets; start, windows, gram and text of every stretch; those that differ, and those with equals here."""
+        """Bytes and text offsets; start, windows, gram and text of every stretch; those that differ, and those with equals here.
+
+        Where the batch has `places`, only stretches around the grams at those bytes count.
+        """
         data, offsets = text_bytes(batch.column("text"))
-        lists = batch.column("places")
-        texts = np.repeat(np.arange(len(lists)), np.asarray(pa.compute.list_value_length(lists)))
         hashes, lowest, whole = _grams(data, offsets, window, gram)
         first, sizes = _runs_of(np.where(whole, lowest, 0))
-        keep = whole[first] & np.isin(lowest[first], hashes[np.asarray(lists.flatten()) + offsets[texts]])
+        keep = whole[first]
+        if "places" in batch.schema.names:
+            lists = batch.column("places")
+            texts = np.repeat(np.arange(len(lists)), np.asarray(pa.compute.list_value_length(lists)))
+            keep &= np.isin(lowest[first], hashes[np.asarray(lists.flatten()) + offsets[texts]])
         first, sizes = first[keep], sizes[keep]
         pieces = -(-sizes // _LONGEST)
         part = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -99,15 +105,19 @@ def repeated_stretches(documents: DataFrame, window: int = 200) -> DataFrame:
         texts = np.searchsorted(offsets, starts, side="right") - 1
         return data, offsets, starts, counts, lowest[starts], texts, order[begin], order[np.repeat(copies > 1, copies)]
 
-    def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def cells(grams: np.ndarray) -> np.ndarray:
+        return (mix(grams) % np.uint64(_CELLS * buckets)).astype(np.int64)
+
+    def tally(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+        if len(text_bytes(batch.column("text"))[0]) < window:
+            return None
         *_, grams, _, sent, _ = stretches(batch)
-        grams, n = np.unique(grams[sent], return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], names=["gram", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(cells(grams[sent]))], names=["cell"])
 
     def carry(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, offsets, starts, counts, grams, texts, sent, again = stretches(batch)
         # equal stretches of this chunk are repeated as they are; one of them travels for all
-        sent = sent[~np.isin(grams[sent], common)]
+        sent = sent[~np.isin(cells(grams[sent]), common)]
         owners = np.asarray(batch.column("row_key"))[texts]
         at = np.concatenate((sent, again))
         route = np.concatenate((mix(grams[sent]), owners[again].view(np.uint64))) % np.uint64(_GROUPS * buckets)
@@ -119,7 +129,7 @@ def repeated_stretches(documents: DataFrame, window: int = 200) -> DataFrame:
 
     def scatter(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, offsets, starts, counts, grams, texts, sent, _ = stretches(batch)
-        sent = sent[np.isin(grams[sent], common)]
+        sent = sent[np.isin(cells(grams[sent]), common)]
         size = counts[sent]
         at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(starts[sent], size)
         texts = np.repeat(texts[sent], size)
@@ -149,13 +159,14 @@ def repeated_stretches(documents: DataFrame, window: int = 200) -> DataFrame:
                          "start": np.concatenate((starts[known], starts[~known][stretch[opens]] + inner[opens].astype(np.int32))),
                          "windows": np.concatenate((counts[known], (closes - opens).astype(np.int32)))})
 
-    found = repeated_places(rows.select("row_key", "text").mapInArrow(over_chunks(anchors), PACKED), np.uint32, buckets)
-    near = rows.join(found.withColumnRenamed("owner", "row_key"), "row_key").checkpoint()
-    texts = near.select("row_key", "text", "places")
-    tallies = texts.mapInArrow(over_chunks(tally), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
-    least = max(_COMMON, (tallies.agg(F.sum("n")).first()[0] or 0) / (_PART * buckets))
-    # so many stretches each that there are _PART * buckets such grams at most
-    common = np.array([r.gram for r in tallies.where(F.col("n") > least).select("gram").collect()], np.int64).view(np.uint64)
+    texts = rows.select("row_key", "text")
+    found = repeated_places(texts.mapInArrow(over_chunks(anchors), PACKED), np.uint32, buckets).checkpoint()
+    tallies = texts.mapInArrow(over_chunks(tally), "cell long").groupBy("cell").agg(F.count("*").alias("n")).checkpoint()
+    least = max(_COMMON, _TIMES * (tallies.agg(F.sum("n")).first()[0] or 0) / (_CELLS * buckets))
+    # fewer than one cell in _TIMES can be common, and hardly any is without a passage that many texts share
+    common = np.array([r.cell for r in tallies.where(F.col("n") > least).select("cell").collect()], np.int64)
+    # every join below is by row_key, so the texts are shuffled once and that shuffle is read again
+    texts = texts.join(found.withColumnRenamed("owner", "row_key"), "row_key")
     runs = (texts.mapInArrow(over_chunks(carry), _STRETCH)
             .groupBy("bucket").applyInArrow(compare, "row_key long, start int, windows int")
             .groupBy("row_key").agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("counts")))
@@ -164,7 +175,7 @@ def repeated_stretches(documents: DataFrame, window: int = 200) -> DataFrame:
             F.col("owner").alias("row_key"), F.col("places").alias("starts"), F.expr("array_repeat(1, size(places))").alias("counts"))
         runs = runs.unionByName(single).groupBy("row_key").agg(
             F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("counts")).alias("counts"))
-    return near.drop("places").join(runs, "row_key")
+    return rows.join(runs, "row_key")
 
 
 def cut_bytes(text: str | None, starts: np.ndarray, counts: np.ndarray, window: int) -> tuple[bytes, int, int]:
