@@ -48,8 +48,9 @@ def text_names(documents: DataFrame, fingerprint: Callable[[Column], Column] = F
     bare = F.translate(F.coalesce("text", F.lit("")), " \t\n\x0b\x0c\r", "")
     rows = documents.select(row_key().alias("row_key"), "doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("n_points"),
                             bare.alias("bare"))
-    blocks = F.transform(F.expr(f"sequence(0, greatest(length(bare) - 1, 0) div {block_chars})"),
-                         lambda i: F.substring("bare", i * block_chars + 1, F.lit(block_chars)))
+    # one pass over the text; substring() would look for every block from the start
+    blocks = F.when(F.col("bare") == "", F.array(F.lit(""))).otherwise(
+        F.regexp_extract_all("bare", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0)))
     names = _name(rows.select("row_key", "doc_id", "n_points", F.sha2(F.col("bare").cast("binary"), 256).alias("text_sha256"),
                               blocks.alias("items")), fingerprint).withColumn("n_blocks", F.size("names")).checkpoint()
     done = names.where("n_blocks = 1")
