@@ -16,6 +16,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,7 +93,7 @@ def repeated_stretches(documents: DataFrame, window: int = 200) -> DataFrame:
         keep = whole[first]
         if "places" in batch.schema.names:
             lists = batch.column("places")
-            texts = np.repeat(np.arange(len(lists)), np.asarray(pa.compute.list_value_length(lists)))
+            texts = np.repeat(np.arange(len(lists)), np.asarray(pc.list_value_length(lists)))
             keep &= np.isin(lowest[first], hashes[np.asarray(lists.flatten()) + offsets[texts]])
         first, sizes = first[keep], sizes[keep]
         pieces = -(-sizes // _LONGEST)
