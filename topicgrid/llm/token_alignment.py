@@ -157,7 +157,7 @@ def align(documents: DataFrame, first: bytes, second: bytes) -> DataFrame:
             # the token over a byte is the next one to end; the last tokens of a text end together
             left, right = (np.asarray(pc.fill_null_backward(met[name]), np.int64) for name in ("a", "b"))
             linked = (pa.table({"text": text_of, "pair": left * len(tokens[1]) + right})
-                      .group_by(["text", "pair"], use_threads=False).aggregate([([], "count_all")]))
+                      .group_by(["text", "pair"]).aggregate([([], "count_all")]).sort_by("text"))  # groups come in any order
             pairs, links = (np.asarray(linked[name], np.int64) for name in ("pair", "count_all"))
             cuts = np.searchsorted(np.asarray(linked["text"]), np.arange(len(texts) + 1))
             closes = np.asarray(pc.and_(pc.is_valid(met["a"]), pc.is_valid(met["b"])))
