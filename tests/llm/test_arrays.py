@@ -6,6 +6,8 @@ def test_needs_nothing_that_others_import():
     """A worker may load this module alone."""
     code = """
 import pyarrow as pa
+import topicgrid.llm
+vars(pa).pop("compute", None)  # as if nothing else had loaded it
 from topicgrid.llm.arrays import chunks, text_bytes
 data, offsets = text_bytes(pa.array(["a b", None, "c"]))
 assert data.tobytes() == b"a bc" and offsets.tolist() == [0, 3, 3, 4]
