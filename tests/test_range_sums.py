@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from topicgrid.operators import area, range_sums
 
@@ -19,6 +20,17 @@ def test_running_sums_can_be_cut_into_bands(monkeypatch):
     assert list(sums) == [values[(x >= i) & (x <= j) & (y >= k) & (y <= m)].sum() for i, j, k, m in zip(a, b, c, d)]
 
 
+@pytest.mark.parametrize("cells", [1, 60, 700, 1_000_000])
+def test_sums_until_a_moment_count_nothing_later(monkeypatch, cells):
+    monkeypatch.setattr(range_sums, "CELLS_AT_ONCE", cells)  # from no running sums at all to one after every value
+    rng = np.random.default_rng(2)
+    x, y, time, values = rng.integers(0, 9, 50), rng.integers(0, 6, 50), rng.integers(0, 20, 50), rng.integers(-5, 9, 50)
+    (a, b), (c, d) = (np.sort(rng.integers(0, n, (2, 200)), axis=0) for n in (9, 6))
+    moment = rng.integers(-2, 22, 200)
+    sums = range_sums.sums_until(pa.table({"lo_x": a, "hi_x": b, "lo_y": c, "hi_y": d, "moment": moment}))(x, y, time, values)
+    assert list(sums) == [values[(x >= i) & (x <= j) & (y >= k) & (y <= m) & (time <= t)].sum() for i, j, k, m, t in zip(a, b, c, d, moment)]
+
+
 def test_ranges_equal_their_tiles_added_one_by_one(spark, monkeypatch):
     monkeypatch.setattr(range_sums, "RANGES_AT_ONCE", 20)  # so that the ranges are split into parts
     rng, tiles = random.Random(5), {}

@@ -78,3 +78,8 @@ def test_replay_equals_asking_each_request_in_turn(spark, sf0001):
         assert (found.main_keyword, found.main_weight) == ((ranked[0][1], -ranked[0][0]) if ranked else (None, None))
         assert (found.topics and [(-t.weight, t.keyword) for t in found.topics]) == ([p for p in ranked if p[0] < -4] if ranked else None)
     assert answered > 20
+
+
+def test_replay_makes_no_row_for_each_covered_tile(spark, sf0001, capsys):
+    jobs.replay_area_requests(spark, sf0001).explain()
+    assert "sequence(lo_x" not in capsys.readouterr().out
