@@ -64,3 +64,11 @@ def test_regions_against_flood_fill(spark):
     assert got[(0, 0)] == (0, 3) and got[(1, 0)] == (0, 3) and got[(0, 1)] == (0, 3)
     assert got[(2, 0)] == (1001, 4) and got[(1, 1)] == (1001, 4)
     assert got[(0, 2)] == (2, 1) and got[(1, 2)] == (1002, 1)
+
+
+def test_long_chains_do_not_swell_the_estimated_size(spark):
+    chain = [(k, k + 1) for k in range(60)]
+    links = [*chain, *[(b, a) for a, b in chain], *[(k, k) for k in range(61)], (99, 99)]
+    labels = spatial.smallest_connected(spark.createDataFrame(links, "src long, dst long"))
+    assert {tuple(r) for r in labels.collect()} == {*[(k, 0) for k in range(61)], (99, 99)}
+    assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 63

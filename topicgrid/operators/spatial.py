@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicgrid.functions.numbers import sum_hundredths
+from topicgrid.operators.common import stored
 from topicgrid.operators.grid import assign_tiles, main_topic, sum_weights
 from topicgrid.spec import GridSpec
 
@@ -114,28 +115,23 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     """src, label: every node of `links` with the smallest node that links connect it to.
 
     `links` (src, dst) holds each link in both directions and each node linked
-    with itself. Labels start as the node itself and shrink by alternating
-    neighbour propagation and pointer jumping (a label adopts its own label's
-    label), which needs about log(diameter) rounds on long chains. Each round is
-    checkpointed to the shared checkpoint folder, so the plan stays short and a
-    lost executor only repeats one round.
+    with itself. Every node merges into the first of its neighbours, until no link
+    is left. The nodes come in random order, so each round leaves a fraction of
+    them, however long and winding a group is. Then the groups are handed back
+    from round to round.
     """
-    edges = links.checkpoint(eager=True)
-    labels = edges.select("src").distinct().withColumn("label", F.col("src")).checkpoint(eager=True)
-    while True:
-        spread = (edges.join(labels, "src").groupBy("dst").agg(F.min("label").alias("label"))
-                  .checkpoint(eager=True))
-        # Pointer jumping: a node also takes the label of its label.
-        hop = spread.select(F.col("dst").alias("label"), F.col("label").alias("hop"))
-        jumped = (spread.join(hop, "label", "left")
-                  .select(F.col("dst").alias("src"),
-                          F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"))
-                  .checkpoint(eager=True))
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "src").filter(
-            F.col("label") < F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
+    node = lambda c: F.struct(F.xxhash64(c).alias("order"), F.col(c).alias("node"))
+    merges, edges = [], stored(links.select(node("src").alias("a"), node("dst").alias("b")))
+    while not merges or not edges.isEmpty():
+        merges.append(stored(edges.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("to"))))
+        x, y = (merges[-1].select(F.col("a").alias(end), F.col("to").alias(new)).hint("merge") for end, new in ("ax", "by"))
+        edges = stored(edges.join(x, "a").join(y, "b").where("x != y").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
+    groups = merges.pop()
+    for merge in reversed(merges):
+        later = groups.select(F.col("a").alias("to"), F.col("to").alias("last")).hint("merge")
+        groups = stored(merge.join(later, "to", "left").select("a", F.coalesce("last", "to").alias("to")))
+    smallest = groups.groupBy("to").agg(F.min("a.node").alias("label"))
+    return groups.join(smallest, "to").select(F.col("a.node").alias("src"), "label")
 
 
 def connected_regions(nodes: DataFrame) -> DataFrame:
